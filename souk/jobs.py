@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.plans import sales
+from souk.plans import analytics, approx, sales
 from souk.sources.tables import Tables
 
 
@@ -66,3 +66,93 @@ def orders_by_status(spark: SparkSession, path: str) -> DataFrame:
 
 def customer_order_view(spark: SparkSession, path: str) -> DataFrame:
     return sales.customer_order_view(_t(spark, path))
+
+
+# --- analytics -------------------------------------------------------------------
+
+
+def monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.monthly_revenue(_t(spark, path))
+
+
+def customer_lifetime_value(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.customer_lifetime_value(_t(spark, path))
+
+
+def state_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.state_revenue(_t(spark, path))
+
+
+def seller_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.seller_revenue(_t(spark, path))
+
+
+def shipping_delay_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.shipping_delay_by_month(_t(spark, path))
+
+
+def refund_rate_by_category(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.refund_rate_by_category(_t(spark, path))
+
+
+def refund_reason_counts(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.refund_reason_counts(_t(spark, path))
+
+
+def product_basket_pairs(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.product_basket_pairs(_t(spark, path))
+
+
+def stock_value_by_seller(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.stock_value_by_seller(_t(spark, path))
+
+
+def out_of_stock_products(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.out_of_stock_products(_t(spark, path))
+
+
+def hot_seller_load(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.hot_seller_load(_t(spark, path))
+
+
+def plan_distribution(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.plan_distribution(_t(spark, path))
+
+
+def list_plans(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.list_plans(_t(spark, path))
+
+
+def seller_subscriptions(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.seller_subscriptions(_t(spark, path))
+
+
+def open_carts(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.open_carts(_t(spark, path))
+
+
+def cart_weights(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.cart_weights(_t(spark, path))
+
+
+def oversold_cart_lines(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.oversold_cart_lines(_t(spark, path))
+
+
+# --- approximate dashboards ---------------------------------------------------
+
+
+def approx_monthly_customers(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_monthly_customers(_t(spark, path))
+
+
+def approx_order_value_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_t(spark, path))
+
+
+def approx_top_products(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_top_products(_t(spark, path))
+
+
+def approx_seller_reach(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_seller_reach(_t(spark, path))

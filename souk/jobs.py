@@ -9,9 +9,13 @@ Jobs that persist tables write them under a fresh folder of the store root
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from souk.operators import catalog, integrity, summaries
 from souk.plans import analytics, approx, sales
-from souk.sources.tables import Tables
+from souk.session import fresh_location
+from souk.sources import store, uploads
+from souk.sources.tables import STORE_TABLES, Tables
 
 
 def _t(spark: SparkSession, path: str) -> Tables:
@@ -156,3 +160,169 @@ def approx_top_products(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_seller_reach(spark: SparkSession, path: str) -> DataFrame:
     return approx.approx_seller_reach(_t(spark, path))
+
+
+# --- integrity and audits ---------------------------------------------------
+
+
+def row_rule_violations(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.row_rule_violations(_t(spark, path))
+
+
+def duplicate_keys(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.duplicate_keys(_t(spark, path))
+
+
+def orphan_references(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.orphan_references(_t(spark, path))
+
+
+def session_cap_breaches(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.session_cap_breaches(_t(spark, path))
+
+
+def status_value_audit(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.status_value_audit(_t(spark, path))
+
+
+def shipping_before_order(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.shipping_before_order(_t(spark, path))
+
+
+def empty_placed_orders(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.empty_placed_orders(_t(spark, path))
+
+
+def multi_open_carts(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.multi_open_carts(_t(spark, path))
+
+
+def guard_cart_amounts(spark: SparkSession, path: str) -> DataFrame:
+    """Split cart lines by the positive-amount rule; write accepted and rejected lines."""
+    out = fresh_location(spark, "guard_cart_amounts")
+    judged = integrity.guard_cart_amounts(_t(spark, path).shopping_carts)
+    accepted = store.write_table(judged.where(F.col("verdict") == "ok").drop("verdict"),
+                                 out, "shopping_carts")
+    rejected = store.write_table(judged.where(F.col("verdict") != "ok"), out,
+                                 "shopping_carts_rejects")
+    return (accepted.withColumn("verdict", F.lit("ok"))
+            .unionByName(rejected.select(*judged.columns)))
+
+
+def cascade_delete(spark: SparkSession, path: str, root: str = "plans",
+                   keys: DataFrame | None = None) -> DataFrame:
+    """Delete ``keys`` of ``root`` with every dependent row; write the nine tables.
+
+    Without ``keys``, the plans with the highest plan id are retired, which
+    removes their sellers and those sellers' cart lines and stock rows.
+    """
+    t = _t(spark, path)
+    if keys is None:
+        key = integrity.KEYS[root][0]
+        keys = t.table(root).agg(F.max(key).alias(key))
+    flagged = integrity.cascade_delete(t, root, keys)
+    out = fresh_location(spark, "cascade_delete")
+    written = {name: store.write_table(df, out, f"_flagged_{name}")
+               for name, df in flagged.items()}
+    for name, df in written.items():
+        store.write_table(df.where(~F.col("_removed")).drop("_removed"), out, name)
+    return integrity.deletion_summary(written)
+
+
+def cascade_rekey_products(spark: SparkSession, path: str,
+                           mapping: DataFrame | None = None) -> DataFrame:
+    """Re-key products by ``mapping`` (old_id, new_id) in the three tables using them.
+
+    Without a mapping, products equal in name, category and price are merged
+    into the smallest of their ids.
+    """
+    t = _t(spark, path)
+    if mapping is None:
+        mapping = integrity.merge_duplicate_products(t.products)
+    out = fresh_location(spark, "cascade_rekey_products")
+    mapping = store.write_table(mapping, out, "_mapping")
+    rekeyed = {name: store.write_table(df, out, name)
+               for name, df in integrity.cascade_rekey_products(t, mapping).items()}
+    return integrity.rekey_summary(t, rekeyed)
+
+
+# --- catalogue uploads and summaries ----------------------------------------
+
+
+def load_product_uploads(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return uploads.load_product_uploads(t.catalog_uploads, t.product_category)
+
+
+def load_customer_uploads(spark: SparkSession, path: str) -> DataFrame:
+    return uploads.load_customer_uploads(_t(spark, path).catalog_uploads)
+
+
+def load_category_uploads(spark: SparkSession, path: str) -> DataFrame:
+    return uploads.load_category_uploads(_t(spark, path).catalog_uploads)
+
+
+def upload_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantine every refused upload line; returns the quarantine table."""
+    t = _t(spark, path)
+    out = fresh_location(spark, "upload_rejects")
+    return store.write_table(uploads.upload_rejects(t.catalog_uploads, t.product_category),
+                             out, "upload_rejects")
+
+
+def upsert_catalog_products(spark: SparkSession, path: str) -> DataFrame:
+    """Merge accepted product uploads into the catalogue and write it."""
+    t = _t(spark, path)
+    merged = catalog.upsert_catalog_products(t.products, t.catalog_uploads, t.product_category)
+    return store.write_table(merged, fresh_location(spark, "upsert_catalog_products"),
+                             "products")
+
+
+def insert_checked_products(spark: SparkSession, path: str) -> DataFrame:
+    """Append whole product uploads that pass every check; returns the verdicts."""
+    t = _t(spark, path)
+    out = fresh_location(spark, "insert_checked_products")
+    verdicts, rows = catalog.insert_checked_products(t.products, t.catalog_uploads,
+                                                     t.product_category)
+    verdicts = store.write_table(verdicts, out, "_verdicts")
+    store.write_table(t.products.select(*catalog.PRODUCT_COLUMNS).unionByName(rows), out,
+                      "products")
+    return verdicts
+
+
+def build_catalog_store(spark: SparkSession, path: str) -> DataFrame:
+    """Parse all uploads, quarantine bad lines, merge and write the three tables."""
+    t = _t(spark, path)
+    out = fresh_location(spark, "build_catalog_store")
+    merged, summary, rejects = catalog.build_catalog_store(
+        t.catalog_uploads, t.product_category, t.customers, t.products)
+    store.write_table(rejects, out, "upload_rejects")
+    summary = store.write_table(summary, out, "_summary")
+    for name, df in merged.items():
+        store.write_table(df, out, name)
+    return summary
+
+
+def category_avg_prices(spark: SparkSession, path: str) -> DataFrame:
+    """Compute and write the category price summary with its running state."""
+    state = store.write_table(summaries.price_state(_t(spark, path).products),
+                              fresh_location(spark, "category_avg_prices"), "category_avg_prices")
+    return state.select(*summaries.SUMMARY_COLUMNS)
+
+
+def refresh_avg_prices(spark: SparkSession, path: str) -> DataFrame:
+    """Refresh a stored price summary with the products new in the uploads."""
+    t = _t(spark, path)
+    out = fresh_location(spark, "refresh_avg_prices")
+    stored = store.write_table(summaries.price_state(t.products), out, "category_avg_prices")
+    fresh = catalog.new_products(t.products, t.catalog_uploads, t.product_category)
+    refreshed = summaries.refresh_avg_prices(stored, fresh)
+    return store.write_table(refreshed, out, "category_avg_prices_refreshed") \
+        .select(*summaries.SUMMARY_COLUMNS)
+
+
+def write_store_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Store the nine marketplace tables in a fresh location and count them back."""
+    t = _t(spark, path)
+    frames = {name: t.table(name) for name in STORE_TABLES}
+    return store.write_store_snapshot(frames, fresh_location(spark, "write_store_snapshot"))

@@ -21,7 +21,7 @@ DEFAULT_CONF = {
 
 # Session property naming where jobs write their output tables. When unset,
 # a folder under the session's warehouse directory is used.
-STORE_CONF = "souk.store.dir"
+STORE_CONF = "spark.souk.store.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "souk",

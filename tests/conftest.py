@@ -31,7 +31,7 @@ def spark(scratch):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         "spark.driver.memory": "8g",
-        "souk.store.dir": os.path.join(scratch, "store"),
+        "spark.souk.store.dir": os.path.join(scratch, "store"),
     })
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

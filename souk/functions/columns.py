@@ -49,6 +49,12 @@ def weekday_name(iso_day: Column) -> Column:
     return F.element_at(F.array(*[F.lit(d) for d in ENGLISH_DAYS]), iso_day)
 
 
+def hour_of(ts: Column) -> Column:
+    """``ts`` truncated to the hour, computed without any time-zone shift."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end`` (zone-free for timestamp_ntz)."""
     return F.timestamp_diff("MICROSECOND", start, end)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.operators import catalog, integrity, summaries
+from souk.operators import (carts, catalog, commands, integrity, inventory, replay, sellers,
+                            summaries)
 from souk.plans import analytics, approx, sales
 from souk.session import fresh_location
 from souk.sources import store, uploads
@@ -326,3 +327,120 @@ def write_store_snapshot(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     frames = {name: t.table(name) for name in STORE_TABLES}
     return store.write_store_snapshot(frames, fresh_location(spark, "write_store_snapshot"))
+
+
+# --- command log ----------------------------------------------------------------
+
+
+def _writer(spark: SparkSession, job: str):
+    out = fresh_location(spark, job)
+    return out, (lambda df, name: store.write_table(df, out, name))
+
+
+def command_log_intake(spark: SparkSession, path: str) -> DataFrame:
+    """Validate the log; write valid commands in seq order and quarantine the rest."""
+    out, keep = _writer(spark, "command_log_intake")
+    checked = keep(commands.command_log_intake(_t(spark, path).commands), "_checked")
+    cols = list(commands.COMMAND_COLUMNS)
+    keep(checked.where("valid").select(*cols).orderBy("seq"), "commands_valid")
+    keep(checked.where(~F.col("valid")).select(*cols, "copies"), "commands_quarantine")
+    return commands.intake_report(checked)
+
+
+def late_commands(spark: SparkSession, path: str) -> DataFrame:
+    return commands.late_commands(_t(spark, path).commands)
+
+
+def register_sellers(spark: SparkSession, path: str) -> DataFrame:
+    """Apply sign-ups; write sellers plus the added sellers."""
+    t = _t(spark, path)
+    out, keep = _writer(spark, "register_sellers")
+    outcomes, added = sellers.register_sellers(t.commands, t.sellers, t.plans)
+    outcomes = keep(outcomes, "_outcomes")
+    keep(t.sellers.unionByName(added.select(*t.sellers.columns)), "sellers")
+    return outcomes
+
+
+def admit_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """Apply sign-ins and sign-outs; write sellers with their final session counts."""
+    t = _t(spark, path)
+    out, keep = _writer(spark, "admit_sessions")
+    outcomes = keep(sellers.admit_sessions(t.commands, t.sellers, t.plans), "_outcomes")
+    keep(sellers.final_session_counts(t.sellers, outcomes), "sellers")
+    return outcomes
+
+
+def change_plans(spark: SparkSession, path: str) -> DataFrame:
+    """Apply plan changes; write sellers with their final plans."""
+    t = _t(spark, path)
+    out, keep = _writer(spark, "change_plans")
+    outcomes = keep(sellers.change_plans(t.commands, t.sellers, t.plans), "_outcomes")
+    keep(sellers.final_plans(t.sellers, outcomes), "sellers")
+    return outcomes
+
+
+def session_timeline(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    out, keep = _writer(spark, "session_timeline")
+    outcomes = keep(sellers.admit_sessions(t.commands, t.sellers, t.plans), "_outcomes")
+    return sellers.session_timeline(outcomes, t.commands, t.sellers)
+
+
+def adjust_stock(spark: SparkSession, path: str) -> DataFrame:
+    """Apply stock changes; write one stock row per pair with its final count."""
+    t = _t(spark, path)
+    out, keep = _writer(spark, "adjust_stock")
+    outcomes = keep(inventory.adjust_stock(t.commands, t.stocks), "_outcomes")
+    keep(inventory.final_stocks(t.stocks, outcomes), "stocks")
+    return outcomes
+
+
+def change_carts(spark: SparkSession, path: str) -> DataFrame:
+    """Apply cart changes; write the orders with new carts and the changed cart lines."""
+    t = _t(spark, path)
+    out, keep = _writer(spark, "change_carts")
+    folded = keep(carts.change_carts(t.commands, t.customers, t.shop_orders, t.shopping_carts,
+                                     t.products, t.stocks), "_fold")
+    orders, lines = carts.apply_cart_changes(folded, t.shop_orders, t.shopping_carts)
+    keep(orders, "shop_orders")
+    keep(lines, "shopping_carts")
+    return carts.cart_change_outcomes(folded)
+
+
+def purchase_carts(spark: SparkSession, path: str) -> DataFrame:
+    """Purchase open carts all-or-nothing; write stocks and orders after the purchases."""
+    t = _t(spark, path)
+    out, keep = _writer(spark, "purchase_carts")
+    bought = keep(carts.purchase_carts(t.commands, t.customers, t.shop_orders,
+                                       t.shopping_carts, t.stocks), "_outcomes")
+    stocks, orders = carts.purchased_tables(bought, t.shop_orders, t.shopping_carts, t.stocks)
+    keep(stocks, "stocks")
+    keep(orders, "shop_orders")
+    return bought.select("seq", "customer_id", "order_id", "outcome")
+
+
+def ship_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Ship order lists all-or-nothing; write stocks and orders after the shipments."""
+    t = _t(spark, path)
+    out, keep = _writer(spark, "ship_orders")
+    shipped = keep(carts.ship_orders(t.commands, t.shop_orders, t.shopping_carts, t.stocks),
+                   "_outcomes")
+    stocks, orders = carts.shipped_tables(shipped, t.shop_orders, t.shopping_carts, t.stocks)
+    keep(stocks, "stocks")
+    keep(orders, "shop_orders")
+    return shipped.select("seq", "orders_listed", "outcome")
+
+
+def replay_command_log(spark: SparkSession, path: str) -> DataFrame:
+    """Replay the whole log; write outcomes and the final tables."""
+    out, keep = _writer(spark, "replay_command_log")
+    outcomes, tables = replay.replay_command_log(_t(spark, path), materialize=keep)
+    outcomes = keep(outcomes, "command_outcomes")
+    for name, df in tables.items():
+        keep(df, name)
+    return outcomes
+
+
+def command_outcome_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Daily outcome counts per command kind from a full replay of the log."""
+    return replay.command_outcome_counts(replay_command_log(spark, path))

@@ -17,6 +17,7 @@ from souk.plans import analytics, approx, sales
 from souk.session import fresh_location
 from souk.sources import store, uploads
 from souk.sources.tables import STORE_TABLES, Tables
+from souk.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, path: str) -> Tables:
@@ -444,3 +445,44 @@ def replay_command_log(spark: SparkSession, path: str) -> DataFrame:
 def command_outcome_counts(spark: SparkSession, path: str) -> DataFrame:
     """Daily outcome counts per command kind from a full replay of the log."""
     return replay.command_outcome_counts(replay_command_log(spark, path))
+
+
+# --- streaming -----------------------------------------------------------------
+
+
+def _stream(job, spark: SparkSession, path: str, name: str) -> DataFrame:
+    out = fresh_location(spark, name)
+    return job(spark, streams.Source(path), _t(spark, path), out)
+
+
+def stream_avg_prices(spark: SparkSession, path: str) -> DataFrame:
+    return _stream(streams.stream_avg_prices, spark, path, "stream_avg_prices")
+
+
+def stream_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return _stream(streams.stream_sessions, spark, path, "stream_sessions")
+
+
+def stream_stock(spark: SparkSession, path: str) -> DataFrame:
+    return _stream(streams.stream_stock, spark, path, "stream_stock")
+
+
+def stream_cart_changes(spark: SparkSession, path: str) -> DataFrame:
+    return _stream(streams.stream_cart_changes, spark, path, "stream_cart_changes")
+
+
+def stream_command_intake(spark: SparkSession, path: str) -> DataFrame:
+    return _stream(streams.stream_command_intake, spark, path, "stream_command_intake")
+
+
+def stream_hourly_command_counts(spark: SparkSession, path: str) -> DataFrame:
+    return _stream(streams.stream_hourly_command_counts, spark, path,
+                   "stream_hourly_command_counts")
+
+
+def stream_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return _stream(streams.stream_daily_revenue, spark, path, "stream_daily_revenue")
+
+
+def stream_refund_watch(spark: SparkSession, path: str) -> DataFrame:
+    return _stream(streams.stream_refund_watch, spark, path, "stream_refund_watch")

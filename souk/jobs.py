@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.operators import (carts, catalog, commands, integrity, inventory, replay, sellers,
+from souk.operators import (carts, catalog, commands, integrity, inventory, replay, risk,
+                            sellers,
                             summaries)
 from souk.plans import analytics, approx, sales
 from souk.session import fresh_location
@@ -486,3 +487,11 @@ def stream_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_refund_watch(spark: SparkSession, path: str) -> DataFrame:
     return _stream(streams.stream_refund_watch, spark, path, "stream_refund_watch")
+
+
+# --- refund risk -----------------------------------------------------------------
+
+
+def refund_risk_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Fit the refund model on earlier orders and score every placed order."""
+    return risk.refund_risk_scores(_t(spark, path))

@@ -215,10 +215,13 @@ def _decide(rows: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
     upper bound of demand not yet assigned to a request. Returns (seq,
     verdict) with verdict 'accept', 'refuse' or null.
     """
-    r = (rows.withColumn("_acc", F.when(F.col("role") == "ok", F.col("amount")).otherwise(0))
+    # Only pairs some open request asks for can change a verdict.
+    contested = rows.where(F.col("role") == "open").select(*PAIR).distinct()
+    r = (rows.join(contested, PAIR, "left_semi")
+         .withColumn("_acc", F.when(F.col("role") == "ok", F.col("amount")).otherwise(0))
          .withColumn("_und", F.when(F.col("role") != "ok", F.col("amount")).otherwise(0)))
-    r = running_before(r, PAIR, "seq", "_acc", "sum", "_acc_before", width=width)
-    r = running_before(r, PAIR, "seq", "_und", "sum", "_und_before", width=width)
+    r = running_before(r, PAIR, "seq", ["_acc", "_und"], "sum", ["_acc_before", "_und_before"],
+                       width=width)
     r = r.where(F.col("role") == "open").join(pairs, PAIR)
     refuse = F.col("_acc_before") + F.col("amount") > F.col("stock")
     accept = F.col("_acc_before") + F.col("_und_before") + F.col("amount") <= F.col("stock")
@@ -229,8 +232,17 @@ def _decide(rows: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
+
+    The plan is cached first, so writing the checkpoint does not compute the
+    round a second time.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def ship_orders(commands: DataFrame, orders: DataFrame, carts: DataFrame, stocks: DataFrame,
@@ -279,6 +291,8 @@ def _allocate_independent(base: DataFrame, demand: DataFrame, pairs: DataFrame,
     while open); ``demand`` the demand per (seq, product, seller).
     """
     width = chunk_width(base, "seq")
+    demand = _checkpoint(demand.join(base.where(F.col("outcome").isNull()).select("seq"),
+                                     "seq", "left_semi"))
     # A request without demand rows (an empty list) fits whatever the stock.
     has_rows = demand.select("seq").distinct().withColumn("_rows", F.lit(True))
     status = _checkpoint(
@@ -286,13 +300,11 @@ def _allocate_independent(base: DataFrame, demand: DataFrame, pairs: DataFrame,
         .select("seq", F.when(F.col("outcome").isNull() & F.col("_rows").isNull(), OK)
                 .otherwise(F.col("outcome")).alias("outcome")))
     for _ in range(max_rounds):
-        open_seq = status.where(F.col("outcome").isNull()).select("seq")
-        if open_seq.isEmpty():
+        if status.where(F.col("outcome").isNull()).isEmpty():
             return status
-        ok_seq = status.where(F.col("outcome") == OK).select("seq")
-        rows = (demand.join(ok_seq, "seq", "left_semi").withColumn("role", F.lit("ok"))
-                .unionByName(demand.join(open_seq, "seq", "left_semi")
-                             .withColumn("role", F.lit("open"))))
+        role = F.when(F.col("outcome").isNull(), "open").when(F.col("outcome") == OK, "ok")
+        rows = (demand.join(status, "seq").select("seq", *PAIR, "amount", role.alias("role"))
+                .where(F.col("role").isNotNull()))
         verdicts = _decide(rows, pairs, width)
         decided = (F.when(F.col("verdict") == "refuse", refusal)
                    .when(F.col("verdict") == "accept", OK))
@@ -332,91 +344,111 @@ def purchase_carts(commands: DataFrame, customers: DataFrame, orders: DataFrame,
                    max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Apply ``purchase_cart`` events; returns (seq, ts, customer_id, order_id, outcome).
 
-    A customer's events buy its open carts in id order: the cart an event
-    tries is the one after those its earlier accepted events bought. Once an
-    event of a customer is refused, every later one is refused the same way:
-    the cart stays the same and stock only shrinks. Each round therefore
-    decides the earliest open event of every customer, and all later events
-    of a customer whose cart is missing, unsuitable or out of stock.
+    A customer's events buy its open carts in id order, and once one of its
+    events is refused every later one is refused the same way (the cart stays
+    the same and stock only shrinks). So a customer's outcomes are some ``OK``
+    followed by one repeated refusal, and its j-th event, if reached, tries its
+    j-th cart. Events are paired with carts once; each round then decides the
+    earliest open event of every customer, with its later carts counted as
+    possible earlier demand for the requests after them.
     """
     ev = events(commands, "purchase_cart").select("seq", "ts", "customer_id")
     known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
     ev = ev.join(known, "customer_id", "left")
+    by_seq = Window.partitionBy("customer_id").orderBy("seq")
     by_id = Window.partitionBy("customer_id").orderBy("order_id")
+    buyers = ev.where(F.col("_known")).select("seq", "customer_id").withColumn(
+        "j", F.row_number().over(by_seq))
+    buyers = buyers.withColumn("next_seq", F.lead("seq").over(by_seq))
     open_carts = (open_orders(orders).where(F.col("customer_id").isNotNull())
-                  .join(ev.select("customer_id").distinct(), "customer_id", "left_semi")
+                  .join(buyers.select("customer_id").distinct(), "customer_id", "left_semi")
                   .select("customer_id", "order_id")
-                  .withColumn("cart_no", F.row_number().over(by_id)))
+                  .withColumn("j", F.row_number().over(by_id)))
     pairs = stock_pairs(stocks)
     lines = cart_lines(carts.join(open_carts.select("order_id"), "order_id", "left_semi"))
     unsuitable = (lines.join(pairs, PAIR, "left")
                   .where(F.col("seller_id").isNull() | F.col("stock").isNull())
                   .select("order_id").distinct().withColumn("bad", F.lit(True)))
     filled = lines.select("order_id").distinct().withColumn("filled", F.lit(True))
-    carts_info = _checkpoint(
-        open_carts.join(unsuitable, "order_id", "left").join(filled, "order_id", "left")
-        .select(F.col("customer_id").alias("c_customer"), F.col("order_id").alias("c_order"),
-                F.col("cart_no").alias("c_no"), F.coalesce("bad", F.lit(False)).alias("c_bad"),
-                F.coalesce("filled", F.lit(False)).alias("c_filled")))
-    demand = lines.select("order_id", *PAIR, "amount")
+    # The j-th event of a customer with the j-th cart (null when it has fewer).
+    tries = _checkpoint(
+        buyers.join(open_carts, ["customer_id", "j"], "left")
+        .join(unsuitable, "order_id", "left").join(filled, "order_id", "left")
+        .select("customer_id", "j", "seq", "next_seq", "order_id",
+                F.coalesce("bad", F.lit(False)).alias("bad"),
+                F.coalesce("filled", F.lit(False)).alias("filled")))
+    # Demand of each try, and of all later carts of the customer (counted at
+    # the next event's seq, as an upper bound of what later events can buy).
+    own = (tries.where(F.col("order_id").isNotNull() & ~F.col("bad"))
+           .join(lines, "order_id").select("customer_id", "j", "seq", *PAIR, "amount",
+                                           F.lit(False).alias("later")))
+    later = (tries.where(F.col("next_seq").isNotNull()).select("customer_id", "j", "next_seq")
+             .join(open_carts.select("customer_id", F.col("j").alias("_cj"), "order_id"),
+                   "customer_id")
+             .where(F.col("_cj") > F.col("j"))
+             .join(lines, "order_id")
+             .groupBy("customer_id", "j", F.col("next_seq").alias("seq"), *PAIR)
+             .agg(F.sum("amount").alias("amount")).withColumn("later", F.lit(True)))
+    demand = _checkpoint(own.unionByName(later))
     width = chunk_width(ev, "seq")
 
-    status = _checkpoint(ev.select(
-        "seq", "ts", "customer_id",
-        F.when(F.col("_known").isNull(), EMPTY_CART).alias("outcome"),
-        F.lit(None).cast("string").alias("order_id")))
+    # Per customer: events decided OK so far, and the refusal that closed it.
+    state = _checkpoint(tries.groupBy("customer_id").agg(F.max("j").alias("events"))
+                        .select("customer_id", "events", F.lit(0).alias("bought"),
+                                F.lit(None).cast("string").alias("closed")))
     for _ in range(max_rounds):
-        undecided = status.where(F.col("outcome").isNull())
-        if undecided.isEmpty():
-            return status
-        bought = status.groupBy("customer_id").agg(
-            F.count(F.when(F.col("outcome") == OK, 1)).alias("bought"))
-        firsts = undecided.groupBy("customer_id").agg(F.min("seq").alias("active"))
-        seconds = (undecided.join(firsts, "customer_id").where(F.col("seq") > F.col("active"))
-                   .groupBy("customer_id").agg(F.min("seq").alias("next")))
-        active = (firsts.join(bought, "customer_id").join(seconds, "customer_id", "left")
-                  .join(carts_info, (F.col("customer_id") == F.col("c_customer"))
-                        & (F.col("c_no") == F.col("bought") + 1), "left")
-                  .select("customer_id", "active", "next", "bought",
-                          F.col("c_order").alias("cart"), "c_bad", "c_filled"))
-        active = _checkpoint(active)
-        contested = active.where(F.col("cart").isNotNull() & ~F.col("c_bad") & F.col("c_filled"))
-        open_rows = (contested.join(demand, F.col("cart") == F.col("order_id"))
-                     .select(F.col("active").alias("seq"), *PAIR, "amount",
-                             F.lit("open").alias("role")))
-        bound_rows = (active.where(F.col("next").isNotNull())
-                      .join(carts_info, (F.col("customer_id") == F.col("c_customer"))
-                            & (F.col("c_no") > F.col("bought") + 1))
-                      .join(demand, F.col("c_order") == F.col("order_id"))
-                      .groupBy(F.col("next").alias("seq"), *PAIR)
-                      .agg(F.sum("amount").alias("amount"))
-                      .withColumn("role", F.lit("bound")))
-        ok_rows = (status.where(F.col("outcome") == OK).select("seq", "order_id")
-                   .join(demand, "order_id")
-                   .select("seq", *PAIR, "amount", F.lit("ok").alias("role")))
-        verdicts = _decide(ok_rows.unionByName(open_rows).unionByName(bound_rows), pairs, width)
-        decision = (active.join(verdicts, F.col("active") == F.col("seq"), "left")
-                    .select("customer_id", "active", "cart",
-                            F.when(F.col("cart").isNull(), EMPTY_CART)
-                            .when(F.col("c_bad"), FAILED)
-                            .when(~F.col("c_filled"), OK)
-                            .when(F.col("verdict") == "refuse", NO_STOCK)
-                            .when(F.col("verdict") == "accept", OK).alias("decided")))
-        seq, act, dec = F.col("seq"), F.col("active"), F.col("decided")
-        sticky = dec.isin(EMPTY_CART, FAILED, NO_STOCK)
-        outcome = (F.when(F.col("outcome").isNotNull(), F.col("outcome"))
-                   .when(seq == act, dec)
-                   .when((seq > act) & sticky, dec))
-        order_id = (F.when(F.col("outcome").isNotNull(), F.col("order_id"))
-                    .when((seq == act) & dec.isin(OK, FAILED, NO_STOCK), F.col("cart"))
-                    .when((seq > act) & dec.isin(FAILED, NO_STOCK), F.col("cart")))
-        status = _checkpoint(
-            status.join(decision, "customer_id", "left")
-            .select("seq", "ts", "customer_id", outcome.alias("outcome"),
-                    order_id.alias("order_id")))
+        live = state.where(F.col("closed").isNull() & (F.col("bought") < F.col("events")))
+        if live.isEmpty():
+            return _purchase_outcomes(ev, tries, state)
+        active = (tries.join(live.select("customer_id", "bought"), "customer_id")
+                  .where(F.col("j") == F.col("bought") + 1))
+        role = (F.when(~F.col("later") & (F.col("j") <= F.col("bought")), "ok")
+                .when(~F.col("later") & (F.col("j") == F.col("bought") + 1), "open")
+                .when(F.col("later") & (F.col("j") == F.col("bought") + 1), "bound"))
+        rows = (demand.join(state.select("customer_id", "bought", "closed"), "customer_id")
+                .where(F.col("closed").isNull() | (F.col("j") <= F.col("bought")))
+                .select("seq", *PAIR, "amount", role.alias("role"))
+                .where(F.col("role").isNotNull()))
+        verdicts = _decide(rows, pairs, width)
+        decided = (active.join(verdicts, "seq", "left")
+                   .select("customer_id",
+                           F.when(F.col("order_id").isNull(), EMPTY_CART)
+                           .when(F.col("bad"), FAILED)
+                           .when(~F.col("filled"), OK)
+                           .when(F.col("verdict") == "refuse", NO_STOCK)
+                           .when(F.col("verdict") == "accept", OK).alias("_d")))
+        state = _checkpoint(
+            state.join(decided, "customer_id", "left")
+            .select("customer_id", "events",
+                    (F.col("bought") + F.when(F.col("_d") == OK, 1).otherwise(0))
+                    .alias("bought"),
+                    F.when(F.col("closed").isNotNull(), F.col("closed"))
+                    .when(F.col("_d").isin(EMPTY_CART, FAILED, NO_STOCK), F.col("_d"))
+                    .alias("closed")))
     raise RuntimeError(f"purchases did not settle within {max_rounds} rounds")
 
 
+def _purchase_outcomes(ev: DataFrame, tries: DataFrame, state: DataFrame) -> DataFrame:
+    """Expand per-customer results to one outcome per event."""
+    known = (tries.join(state, "customer_id")
+             .select("seq", "customer_id",
+                     F.when(F.col("j") <= F.col("bought"), OK).otherwise(F.col("closed"))
+                     .alias("outcome"),
+                     F.col("j"), F.col("bought"), "order_id"))
+    # A refused event keeps trying the cart after the bought ones.
+    tried = tries.select(F.col("customer_id").alias("_c"), F.col("j").alias("_j"),
+                         F.col("order_id").alias("_cart"))
+    known = (known.join(tried, (F.col("customer_id") == F.col("_c"))
+                        & (F.col("_j") == F.col("bought") + 1), "left")
+             .select("seq", F.when(F.col("outcome") == OK, F.col("order_id"))
+                     .when(F.col("outcome") == EMPTY_CART, F.lit(None))
+                     .otherwise(F.col("_cart")).alias("order_id"), "outcome"))
+    return (ev.join(known, "seq", "left")
+            .select("seq", "ts", "customer_id",
+                    F.coalesce("order_id", F.lit(None).cast("string")).alias("order_id"),
+                    F.coalesce("outcome", F.lit(EMPTY_CART)).alias("outcome")))
+
+
 def purchased_tables(purchases: DataFrame, orders: DataFrame, carts: DataFrame,
                      stocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stock pairs after the accepted purchases, and orders marked received."""

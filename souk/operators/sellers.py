@@ -8,6 +8,8 @@ operations and running aggregates; sessions are a sequential fold per seller.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from souk.functions.columns import (FAILED, OK, PLAN_DOWNGRADE, SESSIONS_FULL,
                                     SIGNIN_FAILED, hour_of)
 from souk.operators.commands import events
 from souk.operators.fold import none_if_nan, ordered_fold
-from souk.operators.scan import running_before
+from souk.operators.scan import chunk_width, running_before
 
 
 def register_sellers(commands: DataFrame, sellers: DataFrame,
@@ -104,11 +106,15 @@ def _session_step(state, row):
                    "session_count": count}
 
 
-def admit_sessions(commands: DataFrame, sellers: DataFrame, plans: DataFrame) -> DataFrame:
+def admit_sessions(commands: DataFrame, sellers: DataFrame, plans: DataFrame,
+                   width: int | None = None) -> DataFrame:
     """Apply sign-ins, sign-outs and quits; one row per event with the count after.
 
-    Events of unknown sellers are settled without state; those of known
-    sellers are folded per seller in ``seq`` order.
+    Events of unknown sellers are settled without state. Those of known
+    sellers are folded per seller in ``seq`` order; on large inputs each
+    seller's events are split into sequence chunks of ``width`` (see
+    ``sessions_by_chunks``) so a seller with most of the events is still
+    processed in parallel.
     """
     ev = events(commands, "sign_in", "sign_out", "quit").select(
         "seq", "command", "seller_id", "credentials_ok")
@@ -122,12 +128,72 @@ def admit_sessions(commands: DataFrame, sellers: DataFrame, plans: DataFrame) ->
         "seq", "seller_id",
         F.when(F.col("command") == "sign_in", SIGNIN_FAILED).otherwise(FAILED).alias("outcome"),
         F.lit(None).cast("int").alias("session_count"))
-    folded = ordered_fold(known.select("seller_id", "seq", "command", "credentials_ok",
-                                       "init_count", "cap"),
-                          ["seller_id"], "seq", _session_step, SESSION_SCHEMA)
+    known = known.select("seller_id", "seq", "command", "credentials_ok", "init_count", "cap")
+    if width is None:
+        width = chunk_width(known, "seq")
+    if width == 0:
+        folded = ordered_fold(known, ["seller_id"], "seq", _session_step, SESSION_SCHEMA)
+    else:
+        folded = sessions_by_chunks(known, width)
     return folded.unionByName(unknown)
 
 
+def _table_step(state, row):
+    if state is None:
+        top = max(int(row["init_count"]), int(none_if_nan(row["cap"]) or 0))
+        state = {"v": np.arange(top + 1), "init": int(row["init_count"])}
+    v, cap = state["v"], none_if_nan(row["cap"])
+    if row["command"] == "sign_in":
+        if row["credentials_ok"] is True and cap is not None:
+            state["v"] = np.where(v < cap, v + 1, v)
+    else:
+        state["v"] = np.where(v != 0, v - 1, v)
+    return state, None
+
+
+def _table_finish(key, state):
+    return [{"seller_id": key[0], "chunk": key[1], "init": state["init"],
+             "table": [int(x) for x in state["v"]]}]
+
+
+def _chain_tables(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("chunk")
+    count = int(pdf["init"].iloc[0])
+    starts = []
+    for table in pdf["table"]:
+        starts.append(count)
+        count = int(table[count])
+    return pd.DataFrame({"seller_id": pdf["seller_id"], "chunk": pdf["chunk"],
+                         "start": starts})
+
+
+def sessions_by_chunks(known: DataFrame, width: int) -> DataFrame:
+    """Session fold split into sequence chunks of ``width`` per seller.
+
+    From a count of at least zero, the count stays within [0, max(initial,
+    cap)], a small domain. Each (seller, chunk) is summarised in parallel by
+    its transfer table (the count after the chunk for every count before
+    it); the tables of a seller (one per chunk) are chained in chunk order
+    to find each chunk's starting count; the chunks are then replayed in
+    parallel from those counts. Sellers stored with a negative count (invalid
+    rows) are folded whole.
+    """
+    regular = known.where(F.col("init_count") >= 0).withColumn(
+        "chunk", F.floor(F.col("seq") / F.lit(width)).cast("bigint"))
+    tables = ordered_fold(regular, ["seller_id", "chunk"], "seq", _table_step,
+                          "seller_id string, chunk bigint, init int, table array<int>",
+                          finish=_table_finish)
+    starts = tables.groupBy("seller_id").applyInPandas(
+        _chain_tables, "seller_id string, chunk bigint, start int")
+    replay = (regular.join(starts, ["seller_id", "chunk"])
+              .withColumn("init_count", F.col("start")).drop("start"))
+    chunked = ordered_fold(replay, ["seller_id", "chunk"], "seq", _session_step,
+                           SESSION_SCHEMA)
+    irregular = ordered_fold(known.where(F.col("init_count") < 0), ["seller_id"], "seq",
+                             _session_step, SESSION_SCHEMA)
+    return chunked.unionByName(irregular)
+
+
 def final_session_counts(sellers: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Sellers with the session count after their last event."""
     last = (outcomes.where(F.col("session_count").isNotNull())

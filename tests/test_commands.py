@@ -92,3 +92,11 @@ def test_command_log_intake_and_lateness(spark, which):
     assert_same_rows(commands.intake_report(commands.command_log_intake(t.commands)), con,
                      commands_sql.COMMAND_LOG_INTAKE)
     assert_same_rows(commands.late_commands(t.commands), con, commands_sql.LATE_COMMANDS)
+
+
+@pytest.mark.parametrize("which", list(ROOTS))
+@pytest.mark.parametrize("width", [1000, 37_000])
+def test_admit_sessions_in_sequence_chunks(spark, which, width):
+    t = Tables.read(spark, ROOTS[which]())
+    got = sellers.admit_sessions(t.commands, t.sellers, t.plans, width=width)
+    _assert_equal(_rows(got), models.admit_sessions(store(which)))

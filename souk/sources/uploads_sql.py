@@ -90,3 +90,9 @@ WHERE target IS NULL OR target NOT IN ('products', 'customers', 'product_categor
 UNION ALL SELECT line_id, upload_id, target, line_no, reason FROM product_lines WHERE reason IS NOT NULL
 UNION ALL SELECT line_id, upload_id, target, line_no, reason FROM customer_lines WHERE reason IS NOT NULL
 UNION ALL SELECT line_id, upload_id, target, line_no, reason FROM category_lines WHERE reason IS NOT NULL"""
+
+# Common table expressions other reference queries build on: ``heads`` and
+# ``lines``, then the checked lines of each target with their ``reason``.
+PRODUCT_LINES_CTE = _PRODUCTS
+CUSTOMER_LINES_CTE = _CUSTOMERS
+CATEGORY_LINES_CTE = _CATEGORIES

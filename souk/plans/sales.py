@@ -211,13 +211,14 @@ def gender_month_cube(t: Tables) -> DataFrame:
     cube = (lines.cube("gender", "month")
             .agg(F.sum("line_total").cast(MONEY).alias("cart_total"),
                  F.grouping_id().cast("int").alias("grouping_id")))
-    spark = lines.sparkSession
-    empty_total = spark.range(1).select(
-        F.lit(None).cast("string").alias("gender"), F.lit(None).cast("string").alias("month"),
-        F.lit(None).cast(MONEY).alias("cart_total"), F.lit(3).alias("grouping_id"))
-    missing_total = empty_total.join(
-        cube.where(F.col("grouping_id") == 3).select("grouping_id"), "grouping_id", "left_anti")
-    return cube.unionByName(missing_total.select(*cube.columns))
+    # The grand total is the sum of the all-genders rows per month. A global
+    # aggregate returns one row even on empty input, so the row always exists.
+    total = (cube.where(F.col("grouping_id") == 2)
+             .agg(F.sum("cart_total").cast(MONEY).alias("cart_total"))
+             .select(F.lit(None).cast("string").alias("gender"),
+                     F.lit(None).cast("string").alias("month"), "cart_total",
+                     F.lit(3).alias("grouping_id")))
+    return cube.where(F.col("grouping_id") != 3).unionByName(total)
 
 
 def gender_month_pivot(t: Tables) -> DataFrame:

@@ -55,6 +55,55 @@ def _frame(rows: list[dict], columns: list[str]) -> pd.DataFrame:
                          for c in columns})
 
 
+# Keys per state bucket: applyInPandasWithState pays a fixed cost per group
+# and micro-batch, so keys are hashed into buckets and each bucket's state
+# holds a small map from key to that key's state.
+BUCKETS_PER_PARTITION = 64
+
+
+def default_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions")) * BUCKETS_PER_PARTITION
+
+
+def _bucketed(key_cols: list[str], apply_one, columns: list[str]):
+    """A group function over a bucket: rows of many keys, a JSON map of key states.
+
+    ``apply_one(saved, rows)`` folds one key's new rows (sorted by seq, copies
+    of applied seqs already dropped) from its saved state (None for a new
+    key) and returns (new saved state, output rows).
+    """
+    def run(bucket, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        saved = json.loads(state.get[0]) if state.exists else {}
+        records = pd.concat(list(pdfs)).sort_values("seq").to_dict("records")
+        by_key: dict[str, list[dict]] = {}
+        for rec in records:
+            by_key.setdefault(json.dumps([rec[k] for k in key_cols]), []).append(rec)
+        out = []
+        for name, rows in by_key.items():
+            prior = saved.get(name)
+            last = prior[0] if prior is not None else -1
+            fresh, seen = [], set()
+            for r in rows:
+                if r["seq"] > last and r["seq"] not in seen:
+                    seen.add(r["seq"])
+                    fresh.append(r)
+            if not fresh:
+                continue
+            new_state, emitted = apply_one(None if prior is None else prior[1], fresh)
+            saved[name] = [int(fresh[-1]["seq"]), new_state]
+            out.extend(emitted)
+        state.update((json.dumps(saved),))
+        yield _frame(out, columns)
+    return run
+
+
+def _with_bucket(df: DataFrame, key_cols: list[str], buckets: int) -> DataFrame:
+    return df.withColumn("_bucket", F.pmod(F.xxhash64(*key_cols), F.lit(buckets)))
+
+
+BUCKET_STATE = "keys string"
+
+
 # --- category price summary ---------------------------------------------------
 
 def stream_avg_prices(spark: SparkSession, source: Source, static: Tables,
@@ -132,39 +181,38 @@ def stream_sessions(spark: SparkSession, source: Source, static: Tables, out: st
 
 
 STOCK_OUT = "seq bigint, product_id string, seller_id string, outcome string, stock_count int"
-STOCK_STATE = "stock int, last_seq long, known boolean"
 
 
-def _stock_with_state(key, pdfs: Iterator[pd.DataFrame],
-                      state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(pdfs)).sort_values("seq").drop_duplicates("seq")
-    stock, last_seq, known = state.get if state.exists else (None, -1, None)
-    rows = []
-    for rec in pdf.to_dict("records"):
-        if rec["seq"] <= last_seq:
-            continue
-        if known is None:
-            known = none_if_nan(rec["stock"]) is not None
-            stock = int(rec["stock"]) if known else None
+def _stock_key_fold(saved, rows):
+    """Fold one pair's new change_stock rows; saved state is [known, stock]."""
+    if saved is None:
+        known = none_if_nan(rows[0]["stock"]) is not None
+        stock = int(rows[0]["stock"]) if known else None
+    else:
+        known, stock = saved
+    out = []
+    for rec in rows:
         if known:
-            stock, out = _stock_step(stock, rec)
+            stock, row = _stock_step(stock, rec)
         else:
-            out = {"seq": rec["seq"], "product_id": rec["product_id"],
+            row = {"seq": rec["seq"], "product_id": rec["product_id"],
                    "seller_id": rec["seller_id"], "outcome": "FAILED", "stock_count": None}
-        rows.append(out)
-        last_seq = int(rec["seq"])
-    state.update((stock, last_seq, known))
-    yield _frame(rows, ["seq", "product_id", "seller_id", "outcome", "stock_count"])
+        out.append(row)
+    return [known, stock], out
 
 
-def stream_stock(spark: SparkSession, source: Source, static: Tables, out: str) -> DataFrame:
+def stream_stock(spark: SparkSession, source: Source, static: Tables, out: str,
+                 buckets: int | None = None) -> DataFrame:
     """Apply stock changes continuously, keeping each balance as state."""
     pairs = stock_pairs(static.stocks).persist()
     ev = (source.stream(spark, "commands").where(F.col("command") == "change_stock")
           .select("seq", "product_id", "seller_id", "amount")
           .join(pairs, ["product_id", "seller_id"], "left"))
-    applied = ev.groupBy("product_id", "seller_id").applyInPandasWithState(
-        _stock_with_state, STOCK_OUT, STOCK_STATE, "append", GroupStateTimeout.NoTimeout)
+    keys = ["product_id", "seller_id"]
+    applied = (_with_bucket(ev, keys, buckets or default_buckets(spark)).groupBy("_bucket")
+               .applyInPandasWithState(
+                   _bucketed(keys, _stock_key_fold, [c.split()[0] for c in STOCK_OUT.split(", ")]),
+                   STOCK_OUT, BUCKET_STATE, "append", GroupStateTimeout.NoTimeout))
     outcomes, balances = _log(out, "stock_outcomes"), _log(out, "stock_balances")
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -179,46 +227,32 @@ def stream_stock(spark: SparkSession, source: Source, static: Tables, out: str)
 
 
 CART_OUT = "kind string, seq bigint, customer_id string, outcome string, order_id string, lines string"
-CART_STATE = "cart string, lines string, total long, new boolean, changed boolean, last_seq long"
 
 
-def _cart_state_dict(saved) -> dict:
-    cart, lines, total, new, changed, _ = saved
-    entries = json.loads(lines)
-    return {"cart": cart, "lines": {(p, s): a for p, s, a, _ in entries},
-            "weights": {(p, s): w for p, s, _, w in entries}, "total": total,
-            "new": new, "changed": changed}
-
-
-def _carts_with_state(key, pdfs: Iterator[pd.DataFrame],
-                      state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(pdfs)).sort_values("seq").drop_duplicates("seq")
-    if state.exists:
-        cart_state, last_seq = _cart_state_dict(state.get), state.get[5]
+def _cart_key_fold(saved, rows):
+    """Fold one customer's new change_cart rows; saved state is the cart as JSON-able."""
+    if saved is None:
+        first = rows[0]
+        cart, _ = K._cart_step(None, {"kind": "cart", "order_id": first["init_cart"]})
+        for product, seller, amount, weight in json.loads(first["init_lines"] or "[]"):
+            cart, _ = K._cart_step(cart, {
+                "kind": "line", "product_id": product, "seller_id": seller,
+                "amount": int(amount), "weight": None if weight is None else int(weight)})
     else:
-        cart_state, last_seq = None, -1
-    rows = []
-    for rec in pdf.to_dict("records"):
-        if rec["seq"] <= last_seq:
-            continue
-        if cart_state is None:
-            cart_state, _ = K._cart_step(None, {"kind": "cart", "order_id": rec["init_cart"]})
-            for product, seller, amount, weight in json.loads(rec["init_lines"] or "[]"):
-                cart_state, _ = K._cart_step(cart_state, {
-                    "kind": "line", "product_id": product, "seller_id": seller,
-                    "amount": int(amount), "weight": None if weight is None else int(weight)})
-        cart_state, out = K._cart_step(cart_state, {**rec, "kind": "event"})
-        rows.append({**out, "kind": "event"})
-        last_seq = int(rec["seq"])
-    if cart_state is not None:
-        entries = [[p, s, a, cart_state["weights"].get((p, s))]
-                   for (p, s), a in cart_state["lines"].items()]
-        if cart_state["cart"] is not None and (cart_state["changed"] or cart_state["new"]):
-            rows.append({"kind": "cart", "customer_id": key[0], "order_id": cart_state["cart"],
-                         "lines": json.dumps(entries)})
-        state.update((cart_state["cart"], json.dumps(entries), int(cart_state["total"]),
-                      cart_state["new"], cart_state["changed"], last_seq))
-    yield _frame(rows, ["kind", "seq", "customer_id", "outcome", "order_id", "lines"])
+        cart = {"cart": saved["cart"], "total": saved["total"], "new": saved["new"],
+                "changed": saved["changed"],
+                "lines": {(p, s): a for p, s, a, _ in saved["lines"]},
+                "weights": {(p, s): w for p, s, _, w in saved["lines"]}}
+    out = []
+    for rec in rows:
+        cart, row = K._cart_step(cart, {**rec, "kind": "event"})
+        out.append({**row, "kind": "event"})
+    entries = [[p, s, a, cart["weights"].get((p, s))] for (p, s), a in cart["lines"].items()]
+    if cart["cart"] is not None and (cart["changed"] or cart["new"]):
+        out.append({"kind": "cart", "customer_id": rows[0]["customer_id"],
+                    "order_id": cart["cart"], "lines": json.dumps(entries)})
+    return {"cart": cart["cart"], "total": int(cart["total"]), "new": cart["new"],
+            "changed": cart["changed"], "lines": entries}, out
 
 
 def cart_seeds(t: Tables) -> DataFrame:
@@ -236,7 +270,7 @@ def cart_seeds(t: Tables) -> DataFrame:
 
 
 def stream_cart_changes(spark: SparkSession, source: Source, static: Tables,
-                        out: str) -> DataFrame:
+                        out: str, buckets: int | None = None) -> DataFrame:
     """Apply cart changes continuously, keeping each customer's open cart as state.
 
     The static tables are read once when the job starts and kept in memory.
@@ -259,8 +293,12 @@ def stream_cart_changes(spark: SparkSession, source: Source, static: Tables,
                   F.coalesce("customer_known", F.lit(False)).alias("customer_known"),
                   F.coalesce("product_known", F.lit(False)).alias("product_known"),
                   "init_cart", "init_lines"))
-    applied = ev.groupBy("customer_id").applyInPandasWithState(
-        _carts_with_state, CART_OUT, CART_STATE, "append", GroupStateTimeout.NoTimeout)
+    applied = (_with_bucket(ev, ["customer_id"], buckets or default_buckets(spark))
+               .groupBy("_bucket")
+               .applyInPandasWithState(
+                   _bucketed(["customer_id"], _cart_key_fold,
+                             [c.split()[0] for c in CART_OUT.split(", ")]),
+                   CART_OUT, BUCKET_STATE, "append", GroupStateTimeout.NoTimeout))
     outcomes, current = _log(out, "cart_outcomes"), _log(out, "cart_lines")
 
     def each(batch: DataFrame, batch_id: int) -> None:

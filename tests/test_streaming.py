@@ -119,3 +119,17 @@ def test_stream_refund_watch(spark):
           ON l.order_id = r.order_id
         WHERE l.category_id IN (SELECT category_id FROM product_category)
         GROUP BY 1, 2""")
+
+
+def test_few_state_buckets_hold_many_keys(spark):
+    import functools
+    t = Tables.read(spark, ROOT())
+    stock = run_in_two_parts(spark, functools.partial(streams.stream_stock, buckets=3),
+                             "commands", ROOT())
+    assert _set(stock) == _set(inventory.adjust_stock(t.commands, t.stocks))
+    cart = run_in_two_parts(spark, functools.partial(streams.stream_cart_changes, buckets=3),
+                            "commands", ROOT())
+    folded = carts.change_carts(t.commands, t.customers, t.shop_orders, t.shopping_carts,
+                                t.products, t.stocks)
+    assert _set(cart) == _set(carts.cart_change_outcomes(folded).select(
+        "seq", "customer_id", "outcome"))

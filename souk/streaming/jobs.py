@@ -8,8 +8,12 @@ micro-batches gives the same final result as the batch operator.
 
 Per-key command state (session counts, stock balances, open carts) is kept
 with ``applyInPandasWithState``; a row whose ``seq`` is at or below the last
-one applied for its key is a redelivered copy and is skipped. The other jobs
-are native streaming aggregations, de-duplicated with ``dropDuplicates``.
+one applied for its key is a redelivered copy and is skipped. Stock pairs and
+customers are hashed into state buckets (a bucket's state maps each of its
+keys to that key's state), because the grouped-state API pays a fixed cost
+per group and micro-batch; the bucket count scales with the shuffle
+partitions. The other jobs are native streaming aggregations, de-duplicated
+with ``dropDuplicates``.
 """
 
 from __future__ import annotations

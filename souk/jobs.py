@@ -341,7 +341,7 @@ def _writer(spark: SparkSession, job: str):
 
 def command_log_intake(spark: SparkSession, path: str) -> DataFrame:
     """Validate the log; write valid commands in seq order and quarantine the rest."""
-    out, keep = _writer(spark, "command_log_intake")
+    _, keep = _writer(spark, "command_log_intake")
     checked = keep(commands.command_log_intake(_t(spark, path).commands), "_checked")
     cols = list(commands.COMMAND_COLUMNS)
     keep(checked.where("valid").select(*cols).orderBy("seq"), "commands_valid")
@@ -356,7 +356,7 @@ def late_commands(spark: SparkSession, path: str) -> DataFrame:
 def register_sellers(spark: SparkSession, path: str) -> DataFrame:
     """Apply sign-ups; write sellers plus the added sellers."""
     t = _t(spark, path)
-    out, keep = _writer(spark, "register_sellers")
+    _, keep = _writer(spark, "register_sellers")
     outcomes, added = sellers.register_sellers(t.commands, t.sellers, t.plans)
     outcomes = keep(outcomes, "_outcomes")
     keep(t.sellers.unionByName(added.select(*t.sellers.columns)), "sellers")
@@ -366,7 +366,7 @@ def register_sellers(spark: SparkSession, path: str) -> DataFrame:
 def admit_sessions(spark: SparkSession, path: str) -> DataFrame:
     """Apply sign-ins and sign-outs; write sellers with their final session counts."""
     t = _t(spark, path)
-    out, keep = _writer(spark, "admit_sessions")
+    _, keep = _writer(spark, "admit_sessions")
     outcomes = keep(sellers.admit_sessions(t.commands, t.sellers, t.plans), "_outcomes")
     keep(sellers.final_session_counts(t.sellers, outcomes), "sellers")
     return outcomes
@@ -375,7 +375,7 @@ def admit_sessions(spark: SparkSession, path: str) -> DataFrame:
 def change_plans(spark: SparkSession, path: str) -> DataFrame:
     """Apply plan changes; write sellers with their final plans."""
     t = _t(spark, path)
-    out, keep = _writer(spark, "change_plans")
+    _, keep = _writer(spark, "change_plans")
     outcomes = keep(sellers.change_plans(t.commands, t.sellers, t.plans), "_outcomes")
     keep(sellers.final_plans(t.sellers, outcomes), "sellers")
     return outcomes
@@ -383,7 +383,7 @@ def change_plans(spark: SparkSession, path: str) -> DataFrame:
 
 def session_timeline(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
-    out, keep = _writer(spark, "session_timeline")
+    _, keep = _writer(spark, "session_timeline")
     outcomes = keep(sellers.admit_sessions(t.commands, t.sellers, t.plans), "_outcomes")
     return sellers.session_timeline(outcomes, t.commands, t.sellers)
 
@@ -391,7 +391,7 @@ def session_timeline(spark: SparkSession, path: str) -> DataFrame:
 def adjust_stock(spark: SparkSession, path: str) -> DataFrame:
     """Apply stock changes; write one stock row per pair with its final count."""
     t = _t(spark, path)
-    out, keep = _writer(spark, "adjust_stock")
+    _, keep = _writer(spark, "adjust_stock")
     outcomes = keep(inventory.adjust_stock(t.commands, t.stocks), "_outcomes")
     keep(inventory.final_stocks(t.stocks, outcomes), "stocks")
     return outcomes
@@ -400,7 +400,7 @@ def adjust_stock(spark: SparkSession, path: str) -> DataFrame:
 def change_carts(spark: SparkSession, path: str) -> DataFrame:
     """Apply cart changes; write the orders with new carts and the changed cart lines."""
     t = _t(spark, path)
-    out, keep = _writer(spark, "change_carts")
+    _, keep = _writer(spark, "change_carts")
     folded = keep(carts.change_carts(t.commands, t.customers, t.shop_orders, t.shopping_carts,
                                      t.products, t.stocks), "_fold")
     orders, lines = carts.apply_cart_changes(folded, t.shop_orders, t.shopping_carts)
@@ -412,7 +412,7 @@ def change_carts(spark: SparkSession, path: str) -> DataFrame:
 def purchase_carts(spark: SparkSession, path: str) -> DataFrame:
     """Purchase open carts all-or-nothing; write stocks and orders after the purchases."""
     t = _t(spark, path)
-    out, keep = _writer(spark, "purchase_carts")
+    _, keep = _writer(spark, "purchase_carts")
     bought = keep(carts.purchase_carts(t.commands, t.customers, t.shop_orders,
                                        t.shopping_carts, t.stocks), "_outcomes")
     stocks, orders = carts.purchased_tables(bought, t.shop_orders, t.shopping_carts, t.stocks)
@@ -424,7 +424,7 @@ def purchase_carts(spark: SparkSession, path: str) -> DataFrame:
 def ship_orders(spark: SparkSession, path: str) -> DataFrame:
     """Ship order lists all-or-nothing; write stocks and orders after the shipments."""
     t = _t(spark, path)
-    out, keep = _writer(spark, "ship_orders")
+    _, keep = _writer(spark, "ship_orders")
     shipped = keep(carts.ship_orders(t.commands, t.shop_orders, t.shopping_carts, t.stocks),
                    "_outcomes")
     stocks, orders = carts.shipped_tables(shipped, t.shop_orders, t.shopping_carts, t.stocks)
@@ -435,7 +435,7 @@ def ship_orders(spark: SparkSession, path: str) -> DataFrame:
 
 def replay_command_log(spark: SparkSession, path: str) -> DataFrame:
     """Replay the whole log; write outcomes and the final tables."""
-    out, keep = _writer(spark, "replay_command_log")
+    _, keep = _writer(spark, "replay_command_log")
     outcomes, tables = replay.replay_command_log(_t(spark, path), materialize=keep)
     outcomes = keep(outcomes, "command_outcomes")
     for name, df in tables.items():

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -73,12 +72,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def stream_checkpoint(location: str, name: str) -> str:
     """Checkpoint folder of a streaming query writing under ``location``."""
     return _join(location, "_checkpoints", name)
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` when it is on local disk."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -146,6 +146,14 @@ def oversold_cart_lines(spark: SparkSession, path: str) -> DataFrame:
     return analytics.oversold_cart_lines(_t(spark, path))
 
 
+def category_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.category_monthly_revenue(_t(spark, path))
+
+
+def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.customer_cohort_retention(_t(spark, path))
+
+
 # --- approximate dashboards ---------------------------------------------------
 
 

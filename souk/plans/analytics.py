@@ -294,3 +294,41 @@ def oversold_cart_lines(t: Tables) -> DataFrame:
                     F.col("stock").cast("int").alias("stock"),
                     F.when(F.col("stock").isNull(), "no_stock_row").otherwise("short")
                     .alias("problem")))
+
+
+# --- category trends and cohorts ----------------------------------------------
+
+def category_monthly_revenue(t: Tables) -> DataFrame:
+    """Net revenue, units and orders per known category and calendar month."""
+    cats = t.product_category.select("category_id", F.col("name").alias("category"))
+    lines = net_lines(t).join(cats, "category_id")
+    per_order = lines.groupBy("category_id", "category", "order_id",
+                              F.year("order_time").cast("int").alias("year"),
+                              F.month("order_time").cast("int").alias("month")).agg(
+        F.sum("line_total").alias("revenue"), F.sum("amount").alias("units"))
+    return per_order.groupBy("category_id", "category", "year", "month").agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.count(F.lit(1)).alias("orders"))
+
+
+def customer_cohort_retention(t: Tables) -> DataFrame:
+    """Customers by the month of their first placed order, and how many came back.
+
+    A customer's cohort is the calendar month of its earliest ``order_time``
+    (any status); ``returned`` counts cohort customers with a placed order in
+    a later month, ``orders`` all their placed orders.
+    """
+    placed = (t.shop_orders.where(F.col("order_time").isNotNull()
+                                  & F.col("customer_id").isNotNull())
+              .select("customer_id",
+                      (F.year("order_time") * 12 + F.month("order_time") - 1).alias("m")))
+    per_customer = placed.groupBy("customer_id").agg(
+        F.min("m").alias("first"), F.max("m").alias("last"), F.count(F.lit(1)).alias("n"))
+    return (per_customer.groupBy("first").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("last") > F.col("first"), 1)).alias("returned"),
+        F.sum("n").cast("bigint").alias("orders"))
+        .select((F.floor(F.col("first") / 12)).cast("int").alias("cohort_year"),
+                (F.col("first") % 12 + 1).cast("int").alias("cohort_month"),
+                "customers", "returned", "orders"))

@@ -145,3 +145,24 @@ SELECT l.order_id, l.product_id, l.seller_id, l.amount, CAST(p.stock AS INTEGER)
        CASE WHEN p.stock IS NULL THEN 'no_stock_row' ELSE 'short' END AS problem
 FROM lines l LEFT JOIN pairs p ON p.product_id = l.product_id AND p.seller_id = l.seller_id
 WHERE p.stock IS NULL OR l.amount > p.stock"""
+
+CATEGORY_MONTHLY_REVENUE = "WITH" + NET_LINES_CTE + """
+SELECT l.category_id, c.name AS category, CAST(year(order_time) AS INTEGER) AS year,
+       CAST(month(order_time) AS INTEGER) AS month,
+       CAST(sum(line_total) AS DECIMAL(38,2)) AS revenue, CAST(sum(amount) AS BIGINT) AS units,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+FROM net_lines l JOIN product_category c ON c.category_id = l.category_id
+GROUP BY 1, 2, 3, 4"""
+
+CUSTOMER_COHORT_RETENTION = """
+WITH p AS (
+    SELECT customer_id, min(year(order_time) * 12 + month(order_time) - 1) AS first,
+           max(year(order_time) * 12 + month(order_time) - 1) AS last, count(*) AS n
+    FROM shop_orders WHERE order_time IS NOT NULL AND customer_id IS NOT NULL
+    GROUP BY customer_id
+)
+SELECT CAST(first // 12 AS INTEGER) AS cohort_year, CAST(first % 12 + 1 AS INTEGER) AS cohort_month,
+       CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE last > first) AS BIGINT) AS returned,
+       CAST(sum(n) AS BIGINT) AS orders
+FROM p GROUP BY first"""

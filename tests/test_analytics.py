@@ -31,6 +31,10 @@ CASES = [
     ("open_carts", analytics.open_carts, analytics_sql.OPEN_CARTS),
     ("cart_weights", analytics.cart_weights, analytics_sql.CART_WEIGHTS),
     ("oversold_cart_lines", analytics.oversold_cart_lines, analytics_sql.OVERSOLD_CART_LINES),
+    ("category_monthly_revenue", analytics.category_monthly_revenue,
+     analytics_sql.CATEGORY_MONTHLY_REVENUE),
+    ("customer_cohort_retention", analytics.customer_cohort_retention,
+     analytics_sql.CUSTOMER_COHORT_RETENTION),
 ]
 
 

@@ -100,3 +100,11 @@ def test_admit_sessions_in_sequence_chunks(spark, which, width):
     t = Tables.read(spark, ROOTS[which]())
     got = sellers.admit_sessions(t.commands, t.sellers, t.plans, width=width)
     _assert_equal(_rows(got), models.admit_sessions(store(which)))
+
+
+@pytest.mark.parametrize("which", list(ROOTS))
+@pytest.mark.parametrize("width,rounds", [(1000, 0), (1000, 2), (37_000, 6)])
+def test_adjust_stock_in_rounds(spark, which, width, rounds):
+    t = Tables.read(spark, ROOTS[which]())
+    got = inventory.adjust_stock(t.commands, t.stocks, width=width, rounds=rounds)
+    _assert_equal(_rows(got), models.adjust_stock(store(which)))

@@ -108,3 +108,21 @@ def test_adjust_stock_in_rounds(spark, which, width, rounds):
     t = Tables.read(spark, ROOTS[which]())
     got = inventory.adjust_stock(t.commands, t.stocks, width=width, rounds=rounds)
     _assert_equal(_rows(got), models.adjust_stock(store(which)))
+
+
+@pytest.mark.parametrize("which", list(ROOTS))
+def test_command_jobs_match_reference_sql(spark, which):
+    root = ROOTS[which]()
+    t = Tables.read(spark, root)
+    con = duck(root)
+    outcomes = sellers.admit_sessions(t.commands, t.sellers, t.plans)
+    cases = [
+        (sellers.register_sellers(t.commands, t.sellers, t.plans)[0],
+         commands_sql.REGISTER_SELLERS),
+        (outcomes, commands_sql.ADMIT_SESSIONS),
+        (sellers.session_timeline(outcomes, t.commands, t.sellers), commands_sql.SESSION_TIMELINE),
+        (inventory.adjust_stock(t.commands, t.stocks), commands_sql.ADJUST_STOCK),
+        (sellers.change_plans(t.commands, t.sellers, t.plans), commands_sql.CHANGE_PLANS),
+    ]
+    for df, sql in cases:
+        assert_same_rows(df, con, sql)

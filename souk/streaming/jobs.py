@@ -11,8 +11,8 @@ with ``applyInPandasWithState``; a row whose ``seq`` is at or below the last
 one applied for its key is a redelivered copy and is skipped. Stock pairs and
 customers are hashed into state buckets (a bucket's state maps each of its
 keys to that key's state), because the grouped-state API pays a fixed cost
-per group and micro-batch; the bucket count scales with the shuffle
-partitions. The other jobs are native streaming aggregations, de-duplicated
+per group and micro-batch; the bucket count scales with the number of
+known keys. The other jobs are native streaming aggregations, de-duplicated
 with ``dropDuplicates``.
 """
 
@@ -59,14 +59,16 @@ def _frame(rows: list[dict], columns: list[str]) -> pd.DataFrame:
                          for c in columns})
 
 
-# Keys per state bucket: applyInPandasWithState pays a fixed cost per group
-# and micro-batch, so keys are hashed into buckets and each bucket's state
-# holds a small map from key to that key's state.
-BUCKETS_PER_PARTITION = 64
+# applyInPandasWithState pays a fixed cost per group and micro-batch, so keys
+# are hashed into buckets whose state maps each key to its own state. Buckets
+# are sized from the number of known keys so that one holds about this many
+# keys: state per bucket stays small however large the tables grow.
+KEYS_PER_BUCKET = 64
 
 
-def default_buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions")) * BUCKETS_PER_PARTITION
+def buckets_for(keys: DataFrame) -> int:
+    """Bucket count giving about ``KEYS_PER_BUCKET`` of ``keys`` per bucket."""
+    return max(1, -(-keys.count() // KEYS_PER_BUCKET))
 
 
 def _bucketed(key_cols: list[str], apply_one, columns: list[str]):
@@ -175,9 +177,11 @@ def stream_sessions(spark: SparkSession, source: Source, static: Tables, out: st
     outcomes, counts = _log(out, "session_outcomes"), _log(out, "session_counts")
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         outcomes.write(batch, batch_id)
         counts.write(batch.where(F.col("session_count").isNotNull()).groupBy("seller_id")
                      .agg(F.max_by("session_count", "seq").alias("session_count")), batch_id)
+        batch.unpersist()
 
     run_available(applied.writeStream.outputMode("append").foreachBatch(each),
                   stream_checkpoint(out, "sessions"))
@@ -213,17 +217,19 @@ def stream_stock(spark: SparkSession, source: Source, static: Tables, out: str,
           .select("seq", "product_id", "seller_id", "amount")
           .join(pairs, ["product_id", "seller_id"], "left"))
     keys = ["product_id", "seller_id"]
-    applied = (_with_bucket(ev, keys, buckets or default_buckets(spark)).groupBy("_bucket")
+    applied = (_with_bucket(ev, keys, buckets or buckets_for(pairs)).groupBy("_bucket")
                .applyInPandasWithState(
                    _bucketed(keys, _stock_key_fold, [c.split()[0] for c in STOCK_OUT.split(", ")]),
                    STOCK_OUT, BUCKET_STATE, "append", GroupStateTimeout.NoTimeout))
     outcomes, balances = _log(out, "stock_outcomes"), _log(out, "stock_balances")
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         outcomes.write(batch, batch_id)
         balances.write(batch.where(F.col("stock_count").isNotNull())
                        .groupBy("product_id", "seller_id")
                        .agg(F.max_by("stock_count", "seq").alias("stock_count")), batch_id)
+        batch.unpersist()
 
     run_available(applied.writeStream.outputMode("append").foreachBatch(each),
                   stream_checkpoint(out, "stock"))
@@ -297,7 +303,7 @@ def stream_cart_changes(spark: SparkSession, source: Source, static: Tables,
                   F.coalesce("customer_known", F.lit(False)).alias("customer_known"),
                   F.coalesce("product_known", F.lit(False)).alias("product_known"),
                   "init_cart", "init_lines"))
-    applied = (_with_bucket(ev, ["customer_id"], buckets or default_buckets(spark))
+    applied = (_with_bucket(ev, ["customer_id"], buckets or buckets_for(known))
                .groupBy("_bucket")
                .applyInPandasWithState(
                    _bucketed(["customer_id"], _cart_key_fold,
@@ -306,10 +312,12 @@ def stream_cart_changes(spark: SparkSession, source: Source, static: Tables,
     outcomes, current = _log(out, "cart_outcomes"), _log(out, "cart_lines")
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         outcomes.write(batch.where(F.col("kind") == "event")
                        .select("seq", "customer_id", "outcome", "order_id"), batch_id)
         current.write(batch.where(F.col("kind") == "cart")
                       .select("customer_id", "order_id", "lines"), batch_id)
+        batch.unpersist()
 
     run_available(applied.writeStream.outputMode("append").foreachBatch(each),
                   stream_checkpoint(out, "carts"))

@@ -9,7 +9,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 
 from souk.operators import carts, commands, inventory, sellers, summaries
 from souk.sources.tables import Tables

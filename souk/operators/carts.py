@@ -212,19 +212,28 @@ def _decide(rows: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
 
     ``rows`` holds demand per (seq, product, seller) with ``role`` 'ok' for
     accepted requests, 'open' for requests being decided and 'bound' for an
-    upper bound of demand not yet assigned to a request. Returns (seq,
-    verdict) with verdict 'accept', 'refuse' or null.
+    upper bound of demand not yet assigned to a request. Amounts may be
+    negative (a deducted negative line returns stock), so the stock left
+    before a request lies between two bounds: at least ``stock - accepted -
+    open positive demand`` and at most ``stock - accepted - open negative
+    demand``. A request is accepted when every line fits the first and
+    refused when some line exceeds the second. Returns (seq, verdict) with
+    verdict 'accept', 'refuse' or null.
     """
     # Only pairs some open request asks for can change a verdict.
     contested = rows.where(F.col("role") == "open").select(*PAIR).distinct()
+    amount = F.col("amount")
+    is_ok = F.col("role") == "ok"
     r = (rows.join(contested, PAIR, "left_semi")
-         .withColumn("_acc", F.when(F.col("role") == "ok", F.col("amount")).otherwise(0))
-         .withColumn("_und", F.when(F.col("role") != "ok", F.col("amount")).otherwise(0)))
-    r = running_before(r, PAIR, "seq", ["_acc", "_und"], "sum", ["_acc_before", "_und_before"],
-                       width=width)
+         .withColumn("_acc", F.when(is_ok, amount).otherwise(0))
+         .withColumn("_pos", F.when(~is_ok & (amount > 0), amount).otherwise(0))
+         .withColumn("_neg", F.when(~is_ok & (amount < 0), amount).otherwise(0)))
+    r = running_before(r, PAIR, "seq", ["_acc", "_pos", "_neg"], "sum",
+                       ["_acc_before", "_pos_before", "_neg_before"], width=width)
     r = r.where(F.col("role") == "open").join(pairs, PAIR)
-    refuse = F.col("_acc_before") + F.col("amount") > F.col("stock")
-    accept = F.col("_acc_before") + F.col("_und_before") + F.col("amount") <= F.col("stock")
+    taken = F.col("_acc_before") + amount
+    refuse = taken + F.col("_neg_before") > F.col("stock")
+    accept = taken + F.col("_pos_before") <= F.col("stock")
     per = r.groupBy("seq").agg(F.max(refuse.cast("int")).alias("_refuse"),
                                F.min(accept.cast("int")).alias("_accept"))
     return per.select("seq", F.when(F.col("_refuse") == 1, "refuse")
@@ -344,108 +353,121 @@ def purchase_carts(commands: DataFrame, customers: DataFrame, orders: DataFrame,
                    max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Apply ``purchase_cart`` events; returns (seq, ts, customer_id, order_id, outcome).
 
-    A customer's events buy its open carts in id order, and once one of its
-    events is refused every later one is refused the same way (the cart stays
-    the same and stock only shrinks). So a customer's outcomes are some ``OK``
-    followed by one repeated refusal, and its j-th event, if reached, tries its
-    j-th cart. Events are paired with carts once; each round then decides the
-    earliest open event of every customer, with its later carts counted as
-    possible earlier demand for the requests after them.
+    A customer's events buy its open carts in id order: an event tries the
+    cart after those the customer's earlier accepted events bought. A cart
+    that is missing or has a line without a seller or stock row stays that
+    way, so once a customer gets ``EMPTY_CART`` or ``FAILED`` every later
+    event of it gets the same. Stock only shrinks on a pair unless some cart
+    returns units of it (a negative line), so a ``NO_STOCK`` cart whose pairs
+    no cart returns stays refused for the customer's later events too; one
+    that may be refilled is tried again by the next event. Each round decides
+    the earliest open event of every customer, counting the demand of the
+    carts its later events could still buy as possible earlier demand for
+    the requests after them.
     """
     ev = events(commands, "purchase_cart").select("seq", "ts", "customer_id")
     known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
     ev = ev.join(known, "customer_id", "left")
     by_seq = Window.partitionBy("customer_id").orderBy("seq")
     by_id = Window.partitionBy("customer_id").orderBy("order_id")
-    buyers = ev.where(F.col("_known")).select("seq", "customer_id").withColumn(
-        "j", F.row_number().over(by_seq))
-    buyers = buyers.withColumn("next_seq", F.lead("seq").over(by_seq))
+    buyers = _checkpoint(
+        ev.where(F.col("_known")).select("seq", "customer_id")
+        .withColumn("rank", F.row_number().over(by_seq))
+        .withColumn("next_seq", F.lead("seq").over(by_seq)))
     open_carts = (open_orders(orders).where(F.col("customer_id").isNotNull())
                   .join(buyers.select("customer_id").distinct(), "customer_id", "left_semi")
                   .select("customer_id", "order_id")
-                  .withColumn("j", F.row_number().over(by_id)))
+                  .withColumn("cart_no", F.row_number().over(by_id)))
     pairs = stock_pairs(stocks)
     lines = cart_lines(carts.join(open_carts.select("order_id"), "order_id", "left_semi"))
     unsuitable = (lines.join(pairs, PAIR, "left")
                   .where(F.col("seller_id").isNull() | F.col("stock").isNull())
                   .select("order_id").distinct().withColumn("bad", F.lit(True)))
     filled = lines.select("order_id").distinct().withColumn("filled", F.lit(True))
-    # The j-th event of a customer with the j-th cart (null when it has fewer).
-    tries = _checkpoint(
-        buyers.join(open_carts, ["customer_id", "j"], "left")
-        .join(unsuitable, "order_id", "left").join(filled, "order_id", "left")
-        .select("customer_id", "j", "seq", "next_seq", "order_id",
-                F.coalesce("bad", F.lit(False)).alias("bad"),
-                F.coalesce("filled", F.lit(False)).alias("filled")))
-    # Demand of each try, and of all later carts of the customer (counted at
-    # the next event's seq, as an upper bound of what later events can buy).
-    own = (tries.where(F.col("order_id").isNotNull() & ~F.col("bad"))
-           .join(lines, "order_id").select("customer_id", "j", "seq", *PAIR, "amount",
-                                           F.lit(False).alias("later")))
-    later = (tries.where(F.col("next_seq").isNotNull()).select("customer_id", "j", "next_seq")
-             .join(open_carts.select("customer_id", F.col("j").alias("_cj"), "order_id"),
-                   "customer_id")
-             .where(F.col("_cj") > F.col("j"))
-             .join(lines, "order_id")
-             .groupBy("customer_id", "j", F.col("next_seq").alias("seq"), *PAIR)
-             .agg(F.sum("amount").alias("amount")).withColumn("later", F.lit(True)))
-    demand = _checkpoint(own.unionByName(later))
+    returned = lines.where(F.col("amount") < 0).select(*PAIR).distinct()
+    refillable = (lines.join(returned, PAIR, "left_semi").select("order_id").distinct()
+                  .withColumn("refill", F.lit(True)))
+    cart_info = _checkpoint(
+        open_carts.join(unsuitable, "order_id", "left").join(filled, "order_id", "left")
+        .join(refillable, "order_id", "left")
+        .select(F.col("customer_id").alias("c_customer"), F.col("order_id").alias("c_order"),
+                "cart_no", F.coalesce("bad", F.lit(False)).alias("bad"),
+                F.coalesce("filled", F.lit(False)).alias("filled"),
+                F.coalesce("refill", F.lit(False)).alias("refill")))
+    demand = _checkpoint(lines.select("order_id", *PAIR, "amount"))
     width = chunk_width(ev, "seq")
+    partitions = int(ev.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    # Per customer: events decided OK so far, and the refusal that closed it.
-    state = _checkpoint(tries.groupBy("customer_id").agg(F.max("j").alias("events"))
-                        .select("customer_id", "events", F.lit(0).alias("bought"),
+    # Per customer: events decided, carts bought, and the refusal that closed it.
+    state = _checkpoint(buyers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("events"))
+                        .select("customer_id", "events", F.lit(0).alias("done"),
+                                F.lit(0).alias("bought"),
                                 F.lit(None).cast("string").alias("closed")))
+    decided = _checkpoint(ev.limit(0).select(
+        "seq", F.lit(None).cast("string").alias("order_id"),
+        F.lit(None).cast("string").alias("outcome")))
     for _ in range(max_rounds):
-        live = state.where(F.col("closed").isNull() & (F.col("bought") < F.col("events")))
+        live = state.where(F.col("closed").isNull() & (F.col("done") < F.col("events")))
         if live.isEmpty():
-            return _purchase_outcomes(ev, tries, state)
-        active = (tries.join(live.select("customer_id", "bought"), "customer_id")
-                  .where(F.col("j") == F.col("bought") + 1))
-        role = (F.when(~F.col("later") & (F.col("j") <= F.col("bought")), "ok")
-                .when(~F.col("later") & (F.col("j") == F.col("bought") + 1), "open")
-                .when(F.col("later") & (F.col("j") == F.col("bought") + 1), "bound"))
-        rows = (demand.join(state.select("customer_id", "bought", "closed"), "customer_id")
-                .where(F.col("closed").isNull() | (F.col("j") <= F.col("bought")))
-                .select("seq", *PAIR, "amount", role.alias("role"))
-                .where(F.col("role").isNotNull()))
-        verdicts = _decide(rows, pairs, width)
-        decided = (active.join(verdicts, "seq", "left")
-                   .select("customer_id",
-                           F.when(F.col("order_id").isNull(), EMPTY_CART)
-                           .when(F.col("bad"), FAILED)
-                           .when(~F.col("filled"), OK)
-                           .when(F.col("verdict") == "refuse", NO_STOCK)
-                           .when(F.col("verdict") == "accept", OK).alias("_d")))
+            return _purchase_outcomes(ev, buyers, cart_info, state, decided)
+        active = (buyers.join(live.select("customer_id", "done", "bought"), "customer_id")
+                  .where(F.col("rank") == F.col("done") + 1)
+                  .join(cart_info, (F.col("customer_id") == F.col("c_customer"))
+                        & (F.col("cart_no") == F.col("bought") + 1), "left")
+                  .select("customer_id", "seq", "next_seq", "bought",
+                          F.col("c_order").alias("cart"), "bad", "filled", "refill"))
+        open_rows = (active.where(F.col("cart").isNotNull() & ~F.col("bad") & F.col("filled"))
+                     .join(demand, F.col("cart") == F.col("order_id"))
+                     .select("seq", *PAIR, "amount", F.lit("open").alias("role")))
+        bound_rows = (active.where(F.col("next_seq").isNotNull())
+                      .join(cart_info, (F.col("customer_id") == F.col("c_customer"))
+                            & (F.col("cart_no") >= F.col("bought") + 1))
+                      .join(demand, F.col("c_order") == F.col("order_id"))
+                      .groupBy(F.col("next_seq").alias("seq"), *PAIR)
+                      .agg(F.sum("amount").alias("amount"))
+                      .withColumn("role", F.lit("bound")))
+        ok_rows = (decided.where(F.col("outcome") == OK).join(demand, "order_id")
+                   .select("seq", *PAIR, "amount", F.lit("ok").alias("role")))
+        verdicts = _decide(ok_rows.unionByName(open_rows).unionByName(bound_rows), pairs, width)
+        now = (active.join(verdicts, "seq", "left")
+               .select("customer_id", "seq", "cart", "refill",
+                       F.when(F.col("cart").isNull(), EMPTY_CART)
+                       .when(F.col("bad"), FAILED)
+                       .when(~F.col("filled"), OK)
+                       .when(F.col("verdict") == "refuse", NO_STOCK)
+                       .when(F.col("verdict") == "accept", OK).alias("outcome")))
+        now = _checkpoint(now.where(F.col("outcome").isNotNull()))
+        decided = _checkpoint(decided.unionByName(now.select(
+            "seq", F.when(F.col("outcome") != EMPTY_CART, F.col("cart")).alias("order_id"),
+            "outcome")).coalesce(partitions))
+        sticky = (F.col("outcome").isin(EMPTY_CART, FAILED)
+                  | ((F.col("outcome") == NO_STOCK) & ~F.col("refill")))
+        step = now.select("customer_id", F.col("outcome").alias("_o"), sticky.alias("_sticky"))
         state = _checkpoint(
-            state.join(decided, "customer_id", "left")
+            state.join(step, "customer_id", "left")
             .select("customer_id", "events",
-                    (F.col("bought") + F.when(F.col("_d") == OK, 1).otherwise(0))
+                    (F.col("done") + F.when(F.col("_o").isNotNull(), 1).otherwise(0))
+                    .alias("done"),
+                    (F.col("bought") + F.when(F.col("_o") == OK, 1).otherwise(0))
                     .alias("bought"),
                     F.when(F.col("closed").isNotNull(), F.col("closed"))
-                    .when(F.col("_d").isin(EMPTY_CART, FAILED, NO_STOCK), F.col("_d"))
+                    .when(F.col("_sticky"), F.col("_o"))
                     .alias("closed")))
     raise RuntimeError(f"purchases did not settle within {max_rounds} rounds")
 
 
-def _purchase_outcomes(ev: DataFrame, tries: DataFrame, state: DataFrame) -> DataFrame:
-    """Expand per-customer results to one outcome per event."""
-    known = (tries.join(state, "customer_id")
-             .select("seq", "customer_id",
-                     F.when(F.col("j") <= F.col("bought"), OK).otherwise(F.col("closed"))
-                     .alias("outcome"),
-                     F.col("j"), F.col("bought"), "order_id"))
-    # A refused event keeps trying the cart after the bought ones.
-    tried = tries.select(F.col("customer_id").alias("_c"), F.col("j").alias("_j"),
-                         F.col("order_id").alias("_cart"))
-    known = (known.join(tried, (F.col("customer_id") == F.col("_c"))
-                        & (F.col("_j") == F.col("bought") + 1), "left")
-             .select("seq", F.when(F.col("outcome") == OK, F.col("order_id"))
-                     .when(F.col("outcome") == EMPTY_CART, F.lit(None))
-                     .otherwise(F.col("_cart")).alias("order_id"), "outcome"))
-    return (ev.join(known, "seq", "left")
+def _purchase_outcomes(ev: DataFrame, buyers: DataFrame, cart_info: DataFrame,
+                       state: DataFrame, decided: DataFrame) -> DataFrame:
+    """One outcome per event: decided ones, then the closing refusal for the rest."""
+    rest = (buyers.join(state, "customer_id").where(F.col("rank") > F.col("done"))
+            .join(cart_info, (F.col("customer_id") == F.col("c_customer"))
+                  & (F.col("cart_no") == F.col("bought") + 1), "left")
+            .select("seq", F.when(F.col("closed") != EMPTY_CART, F.col("c_order"))
+                    .alias("order_id"), F.col("closed").alias("outcome")))
+    settled = decided.unionByName(rest)
+    return (ev.join(settled, "seq", "left")
             .select("seq", "ts", "customer_id",
-                    F.coalesce("order_id", F.lit(None).cast("string")).alias("order_id"),
+                    F.col("order_id").cast("string").alias("order_id"),
                     F.coalesce("outcome", F.lit(EMPTY_CART)).alias("outcome")))
 
 

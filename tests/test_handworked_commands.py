@@ -122,3 +122,27 @@ def test_shipping_is_all_or_nothing_and_deducts_again(spark):
     free = carts.ship_orders(t.commands, t.shop_orders, t.shopping_carts, t.stocks,
                              deduct_stock=False)
     assert outcomes(free) == ["FAILED", "OK", "OK", "OK"]
+
+
+def _returns_case(spark, returned):
+    # Cart 0 would return 5 units of A but fails on B (no stock row); cart 1
+    # needs 3 units of A with none in stock, so it must not count on cart 0;
+    # cart 2 returns ``returned`` units, after which cart 1 is tried again.
+    customers = [(f"c{i}", "n", "s", "a", "QA", "F") for i in range(3)]
+    orders = [(f"o{i}", f"c{i}", None, None, "CREATED") for i in range(3)]
+    lines = [("o0", "A", "s", -5), ("o0", "B", "s", 1), ("o1", "A", "s", 3),
+             ("o2", "A", "s", -returned), ("o2", "C", "s", 0)]
+    t = tables(spark, customers=customers, shop_orders=orders, shopping_carts=lines,
+               stocks=[("A", "s", 0), ("C", "s", 0)],
+               commands=[cmd(i + 1, "purchase_cart", customer=f"c{i}") for i in (0, 1, 2)]
+               + [cmd(4, "purchase_cart", customer="c1"), cmd(5, "purchase_cart", customer="c1")])
+    got = carts.purchase_carts(t.commands, t.customers, t.shop_orders, t.shopping_carts, t.stocks)
+    return outcomes(got)
+
+
+def test_negative_lines_return_stock_only_when_their_purchase_succeeds(spark):
+    assert _returns_case(spark, 2) == ["FAILED", "NO_STOCK", "OK", "NO_STOCK", "NO_STOCK"]
+
+
+def test_a_refused_purchase_is_retried_after_stock_comes_back(spark):
+    assert _returns_case(spark, 5) == ["FAILED", "NO_STOCK", "OK", "OK", "EMPTY_CART"]

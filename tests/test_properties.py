@@ -81,3 +81,52 @@ def test_session_fold_equals_serial_model(spark, events, start, width):
             res = "OK"
         want[i * 10] = (res, count[s])
     assert got == want
+
+
+cart_lines_st = st.lists(st.tuples(st.sampled_from(["A", "B", "C", "D"]), st.integers(-3, 4)),
+                         min_size=0, max_size=3)
+
+
+@settings(max_examples=15, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(carts=st.lists(cart_lines_st, min_size=1, max_size=5),
+       buyers=st.lists(st.integers(0, 3), min_size=1, max_size=8),
+       stock=st.tuples(st.integers(0, 6), st.integers(0, 6), st.integers(0, 6)))
+def test_purchases_equal_serial_model(spark, carts, buyers, stock):
+    from souk.operators import carts as K
+    # Made-up carts: cart i belongs to customer i % 3; pair D has no stock row.
+    owners = [f"c{i % 3}" for i in range(len(carts))]
+    orders = [(f"o{i}", owners[i], None, None, "CREATED") for i in range(len(carts))]
+    lines = [(f"o{i}", p, "s", a) for i, cart in enumerate(carts) for p, a in cart]
+    stock_rows = [("A", "s", stock[0]), ("B", "s", stock[1]), ("C", "s", stock[2])]
+    customers = [(f"c{i}", "n", "s", "a", "QA", "F") for i in range(3)]
+    rows = [(i + 1, T0, "purchase_cart", None, f"c{b}", None, None, None, None, None)
+            for i, b in enumerate(buyers)]
+    df = lambda name, data: spark.createDataFrame(data, SCHEMAS[name])
+    got = {r.seq: (r.outcome, r.order_id) for r in K.purchase_carts(
+        _commands(spark, rows), df("customers", customers), df("shop_orders", orders),
+        df("shopping_carts", lines), df("stocks", stock_rows)).collect()}
+    left = dict((p, n) for p, _, n in stock_rows)
+    status = {o[0]: "CREATED" for o in orders}
+    per_cart = {}
+    for o, p, _, a in set(lines):  # identical cart rows count once
+        per_cart.setdefault(o, {}).setdefault(p, 0)
+        per_cart[o][p] += a
+    want = {}
+    for i, b in enumerate(buyers):
+        mine = sorted(o for o, c, *_ in orders if c == f"c{b}" and status[o] == "CREATED")
+        if f"c{b}" not in {c[0] for c in customers} or not mine:
+            want[i + 1] = ("EMPTY_CART", None)
+            continue
+        o = mine[0]
+        need = per_cart.get(o, {})
+        if any(p not in left for p in need):
+            want[i + 1] = ("FAILED", o)
+        elif any(a > left[p] for p, a in need.items()):
+            want[i + 1] = ("NO_STOCK", o)
+        else:
+            for p, a in need.items():
+                left[p] -= a
+            status[o] = "RECEIVED"
+            want[i + 1] = ("OK", o)
+    assert got == want

@@ -436,7 +436,9 @@ def purchase_carts(commands: DataFrame, customers: DataFrame, orders: DataFrame,
                        .when(~F.col("filled"), OK)
                        .when(F.col("verdict") == "refuse", NO_STOCK)
                        .when(F.col("verdict") == "accept", OK).alias("outcome")))
-        now = _checkpoint(now.where(F.col("outcome").isNotNull()))
+        # Both tables below are built from this round's decisions; they are
+        # cached once and each of the two is checkpointed.
+        now = now.where(F.col("outcome").isNotNull()).persist()
         decided = _checkpoint(decided.unionByName(now.select(
             "seq", F.when(F.col("outcome") != EMPTY_CART, F.col("cart")).alias("order_id"),
             "outcome")).coalesce(partitions))
@@ -453,6 +455,7 @@ def purchase_carts(commands: DataFrame, customers: DataFrame, orders: DataFrame,
                     F.when(F.col("closed").isNotNull(), F.col("closed"))
                     .when(F.col("_sticky"), F.col("_o"))
                     .alias("closed")))
+        now.unpersist()
     raise RuntimeError(f"purchases did not settle within {max_rounds} rounds")
 
 

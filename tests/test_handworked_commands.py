@@ -146,3 +146,23 @@ def test_negative_lines_return_stock_only_when_their_purchase_succeeds(spark):
 
 def test_a_refused_purchase_is_retried_after_stock_comes_back(spark):
     assert _returns_case(spark, 5) == ["FAILED", "NO_STOCK", "OK", "OK", "EMPTY_CART"]
+
+
+def test_purchase_then_ship_deducts_stock_twice(spark):
+    t = tables(spark, customers=[("c", "n", "s", "a", "QA", "F")],
+               shop_orders=[("o", "c", None, None, "CREATED")],
+               shopping_carts=[("o", "p", "s", 2)], stocks=[("p", "s", 5)],
+               commands=[cmd(1, "purchase_cart", customer="c"), cmd(2, "ship", orders=["o"])])
+    bought = carts.purchase_carts(t.commands, t.customers, t.shop_orders, t.shopping_carts,
+                                  t.stocks)
+    stocks, orders = carts.purchased_tables(bought, t.shop_orders, t.shopping_carts, t.stocks)
+    assert [r.stock_count for r in stocks.collect()] == [3]
+    assert [(r.status, r.order_time) for r in orders.collect()] == [
+        ("RECEIVED", T0 + dt.timedelta(minutes=1))]
+    stocks = stocks.withColumnRenamed("stock_count", "stock_count")
+    for deduct, left in ((True, 1), (False, 3)):
+        shipped = carts.ship_orders(t.commands, orders, t.shopping_carts, stocks,
+                                    deduct_stock=deduct)
+        after, _ = carts.shipped_tables(shipped, orders, t.shopping_carts, stocks,
+                                        deduct_stock=deduct)
+        assert [r.stock_count for r in after.collect()] == [left]

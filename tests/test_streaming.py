@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from souk.operators import carts, commands, inventory, sellers, summaries
 from souk.sources.tables import Tables
@@ -67,7 +68,12 @@ def test_stream_avg_prices(spark):
     assert _set(got) == _set(summaries.category_avg_prices(t.products))
 
 
+ODD = lambda: os.path.join(os.path.dirname(data_dir("sf0.01")), "odd")
+
+
 def test_stream_sessions(spark):
+    # Per seller, commands reach the stream in seq order (copies aside); the
+    # odd tables are shuffled, so only the ordered table applies here.
     got = run_in_two_parts(spark, streams.stream_sessions, "commands", ROOT())
     t = Tables.read(spark, ROOT())
     assert _set(got) == _set(sellers.admit_sessions(t.commands, t.sellers, t.plans))
@@ -88,9 +94,10 @@ def test_stream_cart_changes(spark):
     assert _set(got) == _set(want)
 
 
-def test_stream_command_intake(spark):
-    got = run_in_two_parts(spark, streams.stream_command_intake, "commands", ROOT())
-    t = Tables.read(spark, ROOT())
+@pytest.mark.parametrize("root", [ROOT, ODD], ids=["sf0.01", "odd"])
+def test_stream_command_intake(spark, root):
+    got = run_in_two_parts(spark, streams.stream_command_intake, "commands", root())
+    t = Tables.read(spark, root())
     want = commands.intake_report(commands.command_log_intake(t.commands))
     assert _set(got) == _set(want)
 

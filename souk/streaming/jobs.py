@@ -374,7 +374,7 @@ def stream_hourly_command_counts(spark: SparkSession, source: Source, static: Ta
 
 def stream_daily_revenue(spark: SparkSession, source: Source, static: Tables,
                          out: str) -> DataFrame:
-    """Revenue and ordering customers' orders per order day as cart lines arrive."""
+    """Revenue and orders per order day, kept current as cart lines arrive."""
     orders = (static.shop_orders.where(F.col("order_time").isNotNull())
               .select("order_id", F.to_date("order_time").alias("day")).persist())
     prices = static.products.select("product_id", "price").persist()

@@ -139,3 +139,24 @@ def test_few_state_buckets_hold_many_keys(spark):
                                 t.products, t.stocks)
     assert _set(cart) == _set(carts.cart_change_outcomes(folded).select(
         "seq", "customer_id", "outcome"))
+
+
+def test_each_price_batch_emits_its_categories_so_far(spark):
+    from pyspark.sql import functions as F
+    from souk.sources.tables import SCHEMAS
+    folder, files = split_table(ROOT(), "products")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    arrive(folder, files, 0)
+    source = streams.Source(folder, max_files=1, glob="*.parquet")
+    streams.stream_avg_prices(spark, source, Tables.read(spark, ROOT()), out)
+    log = spark.read.parquet(os.path.join(out, "category_avg_prices"))
+    seen = None
+    for i, path in enumerate(sorted(os.listdir(folder))):
+        if not path.endswith(".parquet"):
+            continue
+        part = spark.read.schema(SCHEMAS["products"]).parquet(os.path.join(folder, path))
+        seen = part if seen is None else seen.unionByName(part)
+        batch = log.where(F.col("batch_id") == i).select("category_id", "avg_price")
+        touched = part.where("category_id IS NOT NULL").select("category_id").distinct()
+        want = summaries.category_avg_prices(seen).join(touched, "category_id", "left_semi")
+        assert _set(batch) == _set(want)

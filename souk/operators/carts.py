@@ -382,12 +382,14 @@ def purchase_carts(commands: DataFrame, customers: DataFrame, orders: DataFrame,
     ev = events(commands, "purchase_cart").select("seq", "ts", "customer_id")
     known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
     ev = ev.join(known, "customer_id", "left")
-    by_seq = Window.partitionBy("customer_id").orderBy("seq")
     by_id = Window.partitionBy("customer_id").orderBy("order_id")
-    buyers = _checkpoint(
-        ev.where(F.col("_known")).select("seq", "customer_id")
-        .withColumn("rank", F.row_number().over(by_seq))
-        .withColumn("next_seq", F.lead("seq").over(by_seq)))
+    width = chunk_width(ev, "seq")
+    # Events numbered per customer with a chunked running count, so a customer
+    # with most of the events is still numbered in parallel.
+    buyers = _checkpoint(running_before(
+        ev.where(F.col("_known")).select("seq", "customer_id", F.lit(1).alias("_one")),
+        ["customer_id"], "seq", "_one", "sum", "rank", width=width, inclusive=True)
+        .drop("_one"))
     open_carts = (open_orders(orders).where(F.col("customer_id").isNotNull())
                   .join(buyers.select("customer_id").distinct(), "customer_id", "left_semi")
                   .select("customer_id", "order_id")
@@ -409,7 +411,6 @@ def purchase_carts(commands: DataFrame, customers: DataFrame, orders: DataFrame,
                 F.coalesce("filled", F.lit(False)).alias("filled"),
                 F.coalesce("refill", F.lit(False)).alias("refill")))
     demand = _checkpoint(lines.select("order_id", *PAIR, "amount"))
-    width = chunk_width(ev, "seq")
     partitions = int(ev.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     # Per customer: events decided, carts bought, and the refusal that closed it.
@@ -424,25 +425,32 @@ def purchase_carts(commands: DataFrame, customers: DataFrame, orders: DataFrame,
         live = state.where(F.col("closed").isNull() & (F.col("done") < F.col("events")))
         if live.isEmpty():
             return _purchase_outcomes(ev, buyers, cart_info, state, decided)
-        active = (buyers.join(live.select("customer_id", "done", "bought"), "customer_id")
+        active = (buyers.join(live.select("customer_id", "events", "done", "bought"),
+                              "customer_id")
                   .where(F.col("rank") == F.col("done") + 1)
                   .join(cart_info, (F.col("customer_id") == F.col("c_customer"))
                         & (F.col("cart_no") == F.col("bought") + 1), "left")
-                  .select("customer_id", "seq", "next_seq", "bought",
+                  .select("customer_id", "seq", "rank", "events", "bought",
                           F.col("c_order").alias("cart"), "bad", "filled", "refill"))
+        # Rows are placed at 2 * seq; the carts later events may buy are placed
+        # at 2 * seq + 1, after the active event and before any later one.
         open_rows = (active.where(F.col("cart").isNotNull() & ~F.col("bad") & F.col("filled"))
                      .join(demand, F.col("cart") == F.col("order_id"))
-                     .select("seq", *PAIR, "amount", F.lit("open").alias("role")))
-        bound_rows = (active.where(F.col("next_seq").isNotNull())
+                     .select((F.col("seq") * 2).alias("seq"), *PAIR, "amount",
+                             F.lit("open").alias("role")))
+        bound_rows = (active.where(F.col("rank") < F.col("events"))
                       .join(cart_info, (F.col("customer_id") == F.col("c_customer"))
                             & (F.col("cart_no") >= F.col("bought") + 1))
                       .join(demand, F.col("c_order") == F.col("order_id"))
-                      .groupBy(F.col("next_seq").alias("seq"), *PAIR)
+                      .groupBy((F.col("seq") * 2 + 1).alias("seq"), *PAIR)
                       .agg(F.sum("amount").alias("amount"))
                       .withColumn("role", F.lit("bound")))
         ok_rows = (decided.where(F.col("outcome") == OK).join(demand, "order_id")
-                   .select("seq", *PAIR, "amount", F.lit("ok").alias("role")))
-        verdicts = _decide(ok_rows.unionByName(open_rows).unionByName(bound_rows), pairs, width)
+                   .select((F.col("seq") * 2).alias("seq"), *PAIR, "amount",
+                           F.lit("ok").alias("role")))
+        verdicts = _decide(ok_rows.unionByName(open_rows).unionByName(bound_rows), pairs,
+                           width * 2)
+        verdicts = verdicts.select((F.col("seq") / 2).cast("bigint").alias("seq"), "verdict")
         now = (active.join(verdicts, "seq", "left")
                .select("customer_id", "seq", "cart", "refill",
                        F.when(F.col("cart").isNull(), EMPTY_CART)

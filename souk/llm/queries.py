@@ -13,8 +13,12 @@ from souk.llm.decontamination import find_benchmark_passages
 from souk.llm.packing import pack_documents
 from souk.llm.personal_data import find_personal_data
 from souk.llm.quality_model import fit_quality_model, score_quality
+from souk.llm.quality_rules import apply_quality_rules
+from souk.llm.repeated_text import remove_repeated_passages
 from souk.llm.simhash import near_duplicate_groups
+from souk.llm.token_files import read_token_files, write_token_files
 from souk.llm.tokens import tokenizer_file
+from souk.session import fresh_location
 
 # A document with at least this chance of being good counts as good.
 GOOD_FROM = 0.3
@@ -71,3 +75,22 @@ def benchmark_overlap(spark: SparkSession, path: str) -> DataFrame:
         "document.doc_id", "found.n_words", hits.cast("long").alias("n_hit"),
         F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
+
+
+def repeated_text_removed(spark: SparkSession, path: str) -> DataFrame:
+    """Digest of every document after passages of 20 or more words that also start earlier are removed."""
+    kept = remove_repeated_passages(_table(spark, path, "documents"), length=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_file_index(spark: SparkSession, path: str) -> DataFrame:
+    """Place, length and checksum of every document in newly written token files."""
+    location = fresh_location(spark, "token_files")
+    write_token_files(_table(spark, path, "documents"), location, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return read_token_files(spark, location).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_verdicts(spark: SparkSession, path: str) -> DataFrame:
+    """Measures of every document's text, and whether the quality rules keep it."""
+    judged = apply_quality_rules(_table(spark, path, "documents").select("doc_id", "text"))
+    return judged.select("document.doc_id", "measures.*", "base_failed", "kept", "failed")

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
 # Pieces remembered by one worker, and the longest piece worth remembering.
-REMEMBERED = 600_000
+REMEMBERED = 350_000
 _LONG_PIECE = 40
 
 # A blank that does not start a piece of its own: runs of white space are divided by other rules.

@@ -19,7 +19,7 @@ BLANKS = b" \t\n\v\f\r"
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 # Text bytes handled at a time; a longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _SPACED = np.ones(256, bool)
 _SPACED[list(BLANKS)] = False

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.decontamination import find_benchmark_passages
+from souk.llm.language_model import score_texts
+from souk.llm.licenses import find_licenses
 from souk.llm.packing import pack_documents
 from souk.llm.personal_data import find_personal_data
 from souk.llm.quality_model import fit_quality_model, score_quality
@@ -94,3 +96,24 @@ def quality_verdicts(spark: SparkSession, path: str) -> DataFrame:
     """Measures of every document's text, and whether the quality rules keep it."""
     judged = apply_quality_rules(_table(spark, path, "documents").select("doc_id", "text"))
     return judged.select("document.doc_id", "measures.*", "base_failed", "kept", "failed")
+
+
+def language_model_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Probability of every document's text under a model of six sevenths of the documents."""
+    docs = _table(spark, path, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_id_remainder(7) == 2, F.lit(False))
+    return score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_notices(spark: SparkSession, path: str) -> DataFrame:
+    """Licence notices in every document, and the labels of all licences found."""
+    found = find_licenses(_table(spark, path, "documents").select("doc_id", "text"))
+    found = found.withColumn("verified", F.filter("places", lambda p: p["verified"]))
+    found = found.withColumn("base", F.filter("verified", lambda p: p["base"]))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    starts = F.transform("base", lambda p: p["start"].cast("long"))
+    return found.select(
+        "document.doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels("base").alias("base_labels"), labels("verified").alias("labels"),
+        F.least(F.lit(1.0), F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0))).alias("score"))

@@ -153,8 +153,8 @@ def repeated_windows(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarr
             np.concatenate([length, *(k[2] for k in known)]))
 
 
-def frequent_sequences(docs: DataFrame, seed: int) -> np.ndarray:
-    """Hashes of the ``seed``-word sequences that are most frequent over all documents."""
+def frequent_sequences(docs: DataFrame, seed: int, most: int = MOST_AVOIDED) -> np.ndarray:
+    """Sorted hashes of the ``most`` sequences of ``seed`` words that are most frequent over all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in text_slices(batch, limit=READ_BYTES):
@@ -165,12 +165,13 @@ def frequent_sequences(docs: DataFrame, seed: int) -> np.ndarray:
                                                  ["sequence", "times"])
 
     rows = (docs.select("text").mapInArrow(count, "sequence long, times long").groupBy("sequence")
-            .agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "sequence").limit(MOST_AVOIDED).collect())
+            .agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "sequence").limit(most).collect())
     return np.sort(np.array([r["sequence"] for r in rows], np.int64).view(np.uint64))
 
 
-def _keys(text: Column) -> list[Column]:
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id_key"), F.xxhash64(text).alias("text_key")]
+def row_keys() -> list[Column]:
+    """Two numbers that tell a document (doc_id, text) from all others, and order documents by id."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id_key"), F.xxhash64("text").alias("text_key")]
 
 
 def repeated_passages(docs: DataFrame, length: int = 20, seed: int = 8) -> DataFrame:
@@ -195,7 +196,7 @@ def repeated_passages(docs: DataFrame, length: int = 20, seed: int = 8) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in repeated_windows(rows)],
                                              ["id_key", "text_key", "start", "count"])
 
-    found = (docs.select(*_keys(F.col("text")), "text").mapInArrow(read, WINDOWS)
+    found = (docs.select(*row_keys(), "text").mapInArrow(read, WINDOWS)
              .repartitionById(tasks, F.col("task"))
              .mapInArrow(compare, "id_key long, text_key long, start long, count long"))
     return found.groupBy("id_key", "text_key").agg(
@@ -243,7 +244,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
                      pa.array(columns[2], pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
                      pa.array(columns[3], pa.string())], ["doc_id", "n_words", "n_removed", "spans", "text"])
 
-    return (docs.select("doc_id", "text", *_keys(F.col("text"))).join(passages, ["id_key", "text_key"], "left")
+    return (docs.select("doc_id", "text", *row_keys()).join(passages, ["id_key", "text_key"], "left")
             .select(F.col("doc_id").cast("long").alias("doc_id"), "text", "runs")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, "
                              "spans array<struct<start: int, stop: int>>, text string"))

@@ -7,6 +7,7 @@ ids saves most of the encoding work.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -14,17 +15,23 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
 # Pieces remembered by one worker, and the longest piece worth remembering.
-REMEMBERED = 350_000
+REMEMBERED = 500_000
 _LONG_PIECE = 40
 
-# A blank that does not start a piece of its own: runs of white space are divided by other rules.
-_ODD_BLANKS = re.compile(r"\s \s|\s \Z")
+# Longer runs of white space are divided by rules that look beyond a piece.
+_ODD_BLANKS = re.compile(r"\s\s\s|\s\s\Z")
 _SPACE = "\t-\r \x85\xa0  -     　"
+# Pieces of one word and the punctuation behind it, which need no further division.
+_PLAIN_WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]*)")
+# How byte-level vocabularies divide texts into words.
+_BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PROBES = [" the", "The,", " Straße", " été.", " Ñandú!?", "x"]
 _SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
@@ -33,6 +40,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[TOKENIZER_DIR], name)
 
 
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write each byte: as itself if it prints, else as a letter from 256 up."""
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {b: chr(256 + n) for n, b in enumerate(b for b in range(256) if b not in prints)}
+
+
 class PieceEncoder:
     """Encodes texts to token ids; equal to encoding each whole text at once."""
 
@@ -44,14 +57,50 @@ class PieceEncoder:
         self.keeps_blanks = bool(self.tokenizer.encode(" a  b", add_special_tokens=False).ids
                                  != self.tokenizer.encode("a b", add_special_tokens=False).ids)
         self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.letters = _byte_letters()
+        self.ranks = self._ranks(content)
+        self.plain = not self.ranks and all(self._plain(_PLAIN_WORD.fullmatch(p)) == self._whole([p])[0] for p in _PROBES)
+
+    def _ranks(self, content: str) -> tiktoken.Encoding | None:
+        """The same vocabulary for a faster encoder, if it is a byte-level one without further steps."""
+        parts = json.loads(content)
+        if not self.keeps_blanks or parts["normalizer"] or (parts["pre_tokenizer"] or {}).get("type") != "ByteLevel":
+            return None
+        bytes_of = {chr(b): b for b in range(256)} | {letter: b for b, letter in self.letters.items()}
+        added = {t["content"] for t in parts["added_tokens"]}
+        ranks = {bytes(map(bytes_of.get, token)): i for token, i in parts["model"]["vocab"].items() if token not in added}
+        encoding = tiktoken.Encoding("pieces", pat_str=_BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
+        same = all(array("I", encoding.encode_ordinary(p)).tobytes() == self._whole([p])[0] for p in _PROBES)
+        return encoding if same else None
+
+    def _whole(self, pieces: list[str]) -> list[bytes]:
+        """Ids of any pieces, by all steps of the tokenizer."""
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def _plain(self, piece: re.Match) -> bytes:
+        """Ids of a word with punctuation behind it, by the vocabulary alone."""
+        blank, word, marks = piece.groups()
+        if self.keeps_blanks:
+            word = blank + word
+        else:
+            word = word.lower()
+        found = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+        if marks:
+            found += self.model.tokenize(marks)
+        return array("I", [t.id for t in found]).tobytes()
 
     def _pieces(self, text: str) -> list[str]:
         if not self.keeps_blanks:
             return text.replace("\n", " ").split(" ")
         if _ODD_BLANKS.search(text):
             return _SPACED_WORD.findall(text)
-        first, *rest = text.split(" ")
-        return [first, *map(" ".__add__, rest)]
+        pieces: list[str] = []
+        for line in text.split("\n"):
+            first, *rest = line.split(" ")
+            pieces += ["\n", first, *map(" ".__add__, rest)]
+        return pieces[1:]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, without special tokens, as unsigned 32-bit numbers."""
@@ -60,10 +109,19 @@ class PieceEncoder:
             self.known.clear()
         known, long = self.known, []
         new = list(set(chain.from_iterable(pieces)).difference(known))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            known.update((piece, array("I", x.ids).tobytes()) for piece, x in zip(part, found))
+        other = []
+        for piece in new:
+            if self.ranks and len(piece) <= _LONG_PIECE:
+                known[piece] = array("I", self.ranks.encode_ordinary(piece)).tobytes()
+                continue
+            found = self.plain and len(piece) <= _LONG_PIECE and _PLAIN_WORD.fullmatch(piece)
+            if found:
+                known[piece] = self._plain(found)
+            else:
+                other.append(piece)
+        for at in range(0, len(other), 10_000):
+            part = other[at:at + 10_000]
+            known.update(zip(part, self._whole(part)))
             long.extend(piece for piece in part if len(piece) > _LONG_PIECE)
         out = [np.frombuffer(b"".join(map(known.__getitem__, p)), np.uint32) for p in pieces]
         for piece in long:

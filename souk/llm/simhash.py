@@ -83,7 +83,7 @@ class Part:
 def _bit_groups(sample: np.ndarray, parts: int) -> list[tuple[int, ...]]:
     """Bits in ``parts`` groups of nearly equal size, correlated bits together."""
     bits = (sample[:, None] >> np.arange(BITS, dtype=np.uint64) & np.uint64(1)).astype(float)
-    bits -= bits.mean(0)
+    bits -= bits.mean(0) if len(bits) else 0
     spread = np.sqrt((bits ** 2).sum(0)) + 1e-9
     likeness = np.abs(bits.T @ bits) / np.outer(spread, spread)
     left, groups = list(range(BITS)), []

@@ -252,8 +252,9 @@ def cascade_rekey_products(spark: SparkSession, path: str,
         mapping = integrity.merge_duplicate_products(t.products)
     out = fresh_location(spark, "cascade_rekey_products")
     mapping = store.write_table(mapping, out, "_mapping")
-    rekeyed = {name: store.write_table(df, out, name)
-               for name, df in integrity.cascade_rekey_products(t, mapping).items()}
+    rekeyed = integrity.cascade_rekey_products(t, mapping)
+    for name, df in rekeyed.items():
+        store.write_table(df.drop("_rekeyed"), out, name)
     return integrity.rekey_summary(t, rekeyed)
 
 

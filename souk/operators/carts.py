@@ -151,24 +151,16 @@ def _cart_finish(key, state):
 
 
 def change_carts(commands: DataFrame, customers: DataFrame, orders: DataFrame,
-                 carts: DataFrame, products: DataFrame, stocks: DataFrame,
-                 width: int | None = None) -> DataFrame:
+                 carts: DataFrame, products: DataFrame, stocks: DataFrame) -> DataFrame:
     """Apply ``change_cart`` events in ``seq`` order per customer.
 
     Returns rows by ``kind``: 'event' rows are the outcomes (seq,
     customer_id, outcome, order_id); 'cart_new' / 'cart_changed' rows name
     the carts the events opened or changed, and 'line' rows hold their final
-    lines. Small inputs are folded per customer; on large ones (or with an
-    explicit chunk ``width``) they are settled in rounds without a
-    per-customer fold (``change_carts_in_rounds``).
+    lines. Each customer's events are walked in order, holding one cart at a time.
     """
     ev = events(commands, "change_cart").select("seq", "customer_id", "product_id",
                                                "seller_id", "amount")
-    if width is None:
-        width = chunk_width(ev, "seq")
-    if width:
-        return change_carts_in_rounds(commands, customers, orders, carts, products, stocks,
-                                      width)
     weights = product_weights(products).withColumn("product_known", F.lit(True))
     known = customers.select("customer_id").distinct().withColumn("customer_known", F.lit(True))
     e = (ev.join(known, "customer_id", "left")
@@ -442,9 +434,10 @@ def purchase_carts(commands: DataFrame, customers: DataFrame, orders: DataFrame,
                       .join(cart_info, (F.col("customer_id") == F.col("c_customer"))
                             & (F.col("cart_no") >= F.col("bought") + 1))
                       .join(demand, F.col("c_order") == F.col("order_id"))
-                      .groupBy((F.col("seq") * 2 + 1).alias("seq"), *PAIR)
+                      # Units taken and returned are bounds of their own: they must not cancel out.
+                      .groupBy((F.col("seq") * 2 + 1).alias("seq"), *PAIR, F.col("amount") > 0)
                       .agg(F.sum("amount").alias("amount"))
-                      .withColumn("role", F.lit("bound")))
+                      .select("seq", *PAIR, "amount", F.lit("bound").alias("role")))
         ok_rows = (decided.where(F.col("outcome") == OK).join(demand, "order_id")
                    .select((F.col("seq") * 2).alias("seq"), *PAIR, "amount",
                            F.lit("ok").alias("role")))
@@ -515,146 +508,3 @@ def purchased_tables(purchases: DataFrame, orders: DataFrame, carts: DataFrame,
 
 
 # --- cart changes in rounds (large inputs) ----------------------------------------
-
-def _line_weights(df: DataFrame, d_col: str, out: str, width: int) -> DataFrame:
-    """Weight change of each event on its cart line, for the line deltas ``d_col``.
-
-    A line evolves as ``L = max(L + d, 0)`` from its initial amount ``L0``,
-    which is ``S - min(0, running minimum of S)`` for the running sum ``S``
-    of the deltas: two running aggregates per line, chunked like any other.
-    """
-    line = ["customer_id", "product_id", "seller_id"]
-    df = running_before(df, line, "seq", d_col, "sum", "_sb", width=width)
-    s_prev = F.col("l0") + F.col("_sb")
-    df = df.withColumn("_s", s_prev + F.col(d_col)).withColumn("_s_prev", s_prev)
-    df = df.withColumn("_neg_s", -F.col("_s"))
-    df = running_before(df, line, "seq", "_neg_s", "max", "_nm", width=width)
-    m_prev = -F.col("_nm")
-    x_prev = F.col("_s_prev") - F.least(F.lit(0), F.coalesce(m_prev, F.lit(0)))
-    m_now = F.least(F.coalesce(m_prev, F.col("_s")), F.col("_s"))
-    x_now = F.col("_s") - F.least(F.lit(0), m_now)
-    delta_w = (x_now - x_prev) * F.coalesce(F.col("weight"), F.lit(0))
-    return df.withColumn(out, delta_w).drop("_sb", "_s", "_s_prev", "_neg_s", "_nm")
-
-
-def change_carts_in_rounds(commands: DataFrame, customers: DataFrame, orders: DataFrame,
-                           carts: DataFrame, products: DataFrame, stocks: DataFrame,
-                           width: int, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``change_cart`` events settled without a per-customer fold.
-
-    Returns the same rows as ``change_carts``: outcomes, and the opened or
-    changed carts with their final lines.
-
-    Every rule but the weight limit depends only on the event itself. The
-    weight before an event is the cart's initial weight plus the weight
-    changes of earlier events, and accepting more additions never lowers it,
-    so with open additions refused it is a lower bound and with them accepted
-    an upper bound. Each round accepts additions that fit under the upper
-    bound and refuses those over the limit even at the lower bound; the
-    earliest open addition of every customer is always decided.
-    """
-    ev = events(commands, "change_cart").select("seq", "customer_id", "product_id",
-                                               "seller_id", "amount")
-    known = customers.select("customer_id").distinct().withColumn("customer_known", F.lit(True))
-    weights = product_weights(products).withColumn("product_known", F.lit(True))
-    e = (ev.join(known, "customer_id", "left").join(weights, "product_id", "left")
-         .join(stock_pairs(stocks), PAIR, "left"))
-    a = F.col("amount")
-    static = (F.when(F.col("customer_known").isNull() | F.col("product_known").isNull()
-                     | a.isNull(), FAILED)
-              .when((a > 0) & F.col("stock").isNull(), FAILED)
-              .when((a > 0) & (F.col("stock") < a), NO_STOCK)
-              .when((a > 0) & F.col("weight").isNull(), FAILED)
-              .when(a <= 0, OK))
-    current = current_cart_ids(orders).join(ev.select("customer_id").distinct(),
-                                            "customer_id", "left_semi")
-    init_lines = (cart_lines(carts.join(current.select("order_id"), "order_id", "left_semi"))
-                  .join(current, "order_id")
-                  .join(product_weights(products), "product_id", "left"))
-    w0 = (init_lines.groupBy("customer_id")
-          .agg(F.sum(F.col("amount") * F.coalesce("weight", F.lit(0))).alias("w0")))
-    rows = (e.select("seq", "customer_id", "product_id", "seller_id",
-                     a.cast("bigint").alias("amount"), "weight", static.alias("static"))
-            .join(init_lines.select("customer_id", "product_id", "seller_id",
-                                    F.col("amount").alias("l0")),
-                  ["customer_id", "product_id", "seller_id"], "left")
-            .join(w0, "customer_id", "left")
-            .select("*", F.coalesce("l0", F.lit(0)).alias("_l0"),
-                    F.coalesce("w0", F.lit(0)).alias("_w0"))
-            .drop("l0", "w0").withColumnRenamed("_l0", "l0").withColumnRenamed("_w0", "w0"))
-    # Decisions: OK / refusal from the static rules; additions start open.
-    state = _checkpoint(rows.withColumn("decision", F.col("static")))
-    for _ in range(max_rounds):
-        if state.where(F.col("decision").isNull()).isEmpty():
-            break
-        ok_d = F.when((F.col("decision") == OK) & (a != 0), a).otherwise(0)
-        open_d = F.when(F.col("decision").isNull(), a).otherwise(0)
-        b = (state.withColumn("_d_low", ok_d).withColumn("_d_high", ok_d + open_d))
-        b = _line_weights(b, "_d_low", "_dw_low", width)
-        b = _line_weights(b, "_d_high", "_dw_high", width)
-        b = running_before(b, ["customer_id"], "seq", ["_dw_low", "_dw_high"], "sum",
-                           ["_wl", "_wh"], width=width)
-        add_w = a * F.col("weight")
-        decided = (F.when(F.col("decision").isNotNull(), F.col("decision"))
-                   .when(F.col("w0") + F.col("_wh") + add_w <= MAX_CART_WEIGHT, OK)
-                   .when(F.col("w0") + F.col("_wl") + add_w > MAX_CART_WEIGHT, OVERWEIGHT))
-        state = _checkpoint(b.withColumn("decision", decided).select(*rows.columns, "decision"))
-    else:
-        raise RuntimeError(f"cart changes did not settle within {max_rounds} rounds")
-    first_ok = (state.where(F.col("decision") == OK).groupBy("customer_id")
-                .agg(F.min("seq").alias("_first_ok")))
-    out = (state.join(current.withColumnRenamed("order_id", "_cart"), "customer_id", "left")
-           .join(first_ok, "customer_id", "left"))
-    cart = (F.when(F.col("_cart").isNotNull(), F.col("_cart"))
-            .when(F.col("seq") >= F.col("_first_ok"),
-                  new_cart_id_col(F.col("customer_id"), F.col("_first_ok"))))
-    events_out = out.select(F.lit("event").alias("kind"), "seq", "customer_id",
-                            F.col("decision").alias("outcome"), cart.alias("order_id"),
-                            F.lit(None).cast("string").alias("product_id"),
-                            F.lit(None).cast("string").alias("seller_id"),
-                            F.lit(None).cast("bigint").alias("amount"))
-    return events_out.unionByName(_final_cart_rows(state, init_lines, current, first_ok, width))
-
-
-def _final_cart_rows(state: DataFrame, init_lines: DataFrame, current: DataFrame,
-                     first_ok: DataFrame, width: int) -> DataFrame:
-    """'cart_new' / 'cart_changed' rows and the final lines of those carts."""
-    line = ["customer_id", "product_id", "seller_id"]
-    applied = F.when((F.col("decision") == OK) & (F.col("amount") != 0),
-                     F.col("amount")).otherwise(0)
-    s = state.withColumn("_d", applied)
-    s = running_before(s, line, "seq", "_d", "sum", "_sum", width=width, inclusive=True)
-    s = s.withColumn("_neg_s", -(F.col("l0") + F.col("_sum")))
-    s = running_before(s, line, "seq", "_neg_s", "max", "_nm", width=width, inclusive=True)
-    s = s.withColumn("_final", (F.col("l0") + F.col("_sum"))
-                     - F.least(F.lit(0), -F.col("_nm")))
-    s = running_before(s, line, "seq", "_final", "last", "_prev", width=width)
-    before = F.coalesce(F.col("_prev"), F.col("l0"))
-    # A change moves the cart when it adds units or removes some the line holds.
-    moved = (F.col("_d") > 0) | ((F.col("_d") < 0) & (before > 0))
-    last = s.groupBy(*line).agg(F.max_by("_final", "seq").alias("_final"),
-                                F.max(moved).alias("_moved"))
-    changed = last.where("_moved").select("customer_id").distinct()
-    touched = (current.join(changed, "customer_id", "left_semi")
-               .select("customer_id", "order_id", F.lit("cart_changed").alias("kind"))
-               .unionByName(first_ok.join(current, "customer_id", "left_anti")
-                            .select("customer_id",
-                                    new_cart_id_col(F.col("customer_id"), F.col("_first_ok"))
-                                    .alias("order_id"),
-                                    F.lit("cart_new").alias("kind"))))
-    kept = (init_lines.select(*line, F.col("amount").alias("_final"))
-            .join(last.select(*line), line, "left_anti"))
-    # Lines the events touched vanish at zero or below; the others stay as stored.
-    finals = (last.where(F.col("_final") > 0).select(*line, "_final").unionByName(kept)
-              .join(touched.select("customer_id", "order_id"), "customer_id"))
-    none = F.lit(None)
-    return (touched.select("kind", none.cast("bigint").alias("seq"), "customer_id",
-                           none.cast("string").alias("outcome"), "order_id",
-                           none.cast("string").alias("product_id"),
-                           none.cast("string").alias("seller_id"),
-                           none.cast("bigint").alias("amount"))
-            .unionByName(finals.select(F.lit("line").alias("kind"),
-                                       none.cast("bigint").alias("seq"), "customer_id",
-                                       none.cast("string").alias("outcome"), "order_id",
-                                       "product_id", "seller_id",
-                                       F.col("_final").cast("bigint").alias("amount"))))

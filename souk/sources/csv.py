@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from souk.operators.integrity import check_rows, table_rules
 from souk.sources.tables import SCHEMAS
+from souk.sources.uploads import MONEY
 
 CORRUPT = "_corrupt_record"
 
@@ -26,12 +27,20 @@ def load_csv(spark: SparkSession, table: str, path: str) -> tuple[DataFrame, Dat
     as text, and ``reasons``: ``unparsable`` or the broken rule names.
     """
     schema = SCHEMAS[table]
-    read_schema = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType(), True)])
+    # Decimals are read as text: the reader would round digits that do not fit.
+    decimals = [f for f in schema.fields if isinstance(f.dataType, T.DecimalType)]
+    read_schema = T.StructType([
+        *[T.StructField(f.name, T.StringType()) if f in decimals else f for f in schema.fields], T.StructField(CORRUPT, T.StringType(), True)])
     raw = (spark.read.schema(read_schema)
            .option("header", True).option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", CORRUPT)
            .option("enforceSchema", False)
            .csv(path))
+    odd = F.lit(False)
+    for f in decimals:
+        odd = odd | F.coalesce(~F.trim(f.name).rlike(MONEY) | F.trim(f.name).try_cast(f.dataType).isNull(), F.lit(False))
+    raw = raw.withColumn(CORRUPT, F.when(odd, F.coalesce(CORRUPT, F.concat_ws(",", *schema.names))).otherwise(F.col(CORRUPT)))
+    raw = raw.withColumns({f.name: F.trim(f.name).try_cast(f.dataType) for f in decimals})
     checked = check_rows(raw, table_rules(table)).withColumn(
         "violations", F.when(F.col(CORRUPT).isNotNull(), F.array(F.lit("unparsable")))
         .otherwise(F.col("violations")))

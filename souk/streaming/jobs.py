@@ -66,9 +66,16 @@ def _frame(rows: list[dict], columns: list[str]) -> pd.DataFrame:
 KEYS_PER_BUCKET = 64
 
 
-def buckets_for(keys: DataFrame) -> int:
-    """Bucket count giving about ``KEYS_PER_BUCKET`` of ``keys`` per bucket."""
-    return max(1, -(-keys.count() // KEYS_PER_BUCKET))
+def buckets_for(keys: DataFrame, out: str, name: str) -> int:
+    """Bucket count giving about ``KEYS_PER_BUCKET`` of ``keys`` per bucket.
+
+    It is stored under ``out`` when stream ``name`` first starts and kept from then
+    on: keys find their state again although their number has grown.
+    """
+    spark, path = keys.sparkSession, f"{out.rstrip('/')}/_buckets/{name}"
+    count = max(1, -(-keys.count() // KEYS_PER_BUCKET))
+    spark.createDataFrame([(count,)], "buckets long").write.mode("ignore").parquet(path)
+    return spark.read.parquet(path).first()["buckets"]
 
 
 def _bucketed(key_cols: list[str], apply_one, columns: list[str]):
@@ -217,7 +224,7 @@ def stream_stock(spark: SparkSession, source: Source, static: Tables, out: str,
           .select("seq", "product_id", "seller_id", "amount")
           .join(pairs, ["product_id", "seller_id"], "left"))
     keys = ["product_id", "seller_id"]
-    applied = (_with_bucket(ev, keys, buckets or buckets_for(pairs)).groupBy("_bucket")
+    applied = (_with_bucket(ev, keys, buckets or buckets_for(pairs, out, "stock")).groupBy("_bucket")
                .applyInPandasWithState(
                    _bucketed(keys, _stock_key_fold, [c.split()[0] for c in STOCK_OUT.split(", ")]),
                    STOCK_OUT, BUCKET_STATE, "append", GroupStateTimeout.NoTimeout))
@@ -303,7 +310,7 @@ def stream_cart_changes(spark: SparkSession, source: Source, static: Tables,
                   F.coalesce("customer_known", F.lit(False)).alias("customer_known"),
                   F.coalesce("product_known", F.lit(False)).alias("product_known"),
                   "init_cart", "init_lines"))
-    applied = (_with_bucket(ev, ["customer_id"], buckets or buckets_for(known))
+    applied = (_with_bucket(ev, ["customer_id"], buckets or buckets_for(known, out, "carts"))
                .groupBy("_bucket")
                .applyInPandasWithState(
                    _bucketed(["customer_id"], _cart_key_fold,

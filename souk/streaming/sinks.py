@@ -16,18 +16,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from souk.sources.tables import SCHEMAS
 
+FILES_PER_BATCH = 1000
+
 
 def table_stream(spark: SparkSession, root: str, name: str,
                  max_files: int | None = None, glob: str | None = None) -> DataFrame:
-    """Stream table ``name`` stored as ``<root>/<name>.parquet`` (or files matching ``glob``).
+    """Stream table ``name`` stored as ``<root>/<name>.parquet``, a file or a folder of files.
 
-    ``max_files`` bounds the files read per micro-batch.
+    With ``glob``, the files of ``root`` that match it are read instead.
+    ``max_files`` (by default ``FILES_PER_BATCH``) bounds the files read per
+    micro-batch. A table that does not exist is an error.
     """
     reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", glob or f"{name}.parquet"))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+              .option("maxFilesPerTrigger", max_files or FILES_PER_BATCH))
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if not glob:
+        files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+        if not files:
+            raise FileNotFoundError(f"no files in {path}")
+        # A stream reads folders only: of a single file, the folder that holds it.
+        glob = f"{name}.parquet" if files[0].endswith(f"/{name}.parquet") else None
+    return reader.option("pathGlobFilter", glob).parquet(root) if glob else reader.parquet(path)
 
 
 class BatchLog:

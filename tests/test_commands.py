@@ -126,17 +126,3 @@ def test_command_jobs_match_reference_sql(spark, which):
     ]
     for df, sql in cases:
         assert_same_rows(df, con, sql)
-
-
-@pytest.mark.parametrize("which", list(ROOTS))
-@pytest.mark.parametrize("width", [3000, 100_000])
-def test_change_carts_in_rounds(spark, which, width):
-    t = Tables.read(spark, ROOTS[which]())
-    got = carts.change_carts_in_rounds(t.commands, t.customers, t.shop_orders,
-                                       t.shopping_carts, t.products, t.stocks, width=width)
-    _assert_equal(_rows(carts.cart_change_outcomes(got)), models.change_carts(store(which)))
-    folded = carts.change_carts(t.commands, t.customers, t.shop_orders, t.shopping_carts,
-                                t.products, t.stocks)
-    state = lambda df: sorted(map(repr, df.where("kind <> 'event'").select(
-        "kind", "customer_id", "order_id", "product_id", "seller_id", "amount").collect()))
-    assert state(got) == state(folded)

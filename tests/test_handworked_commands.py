@@ -166,3 +166,36 @@ def test_purchase_then_ship_deducts_stock_twice(spark):
         after, _ = carts.shipped_tables(shipped, orders, t.shopping_carts, stocks,
                                         deduct_stock=deduct)
         assert [r.stock_count for r in after.collect()] == [left]
+
+
+def open_cart(order, customer):
+    return (order, customer, None, None, "CREATED")
+
+
+def test_returned_units_in_a_later_cart_do_not_free_stock_before_it(spark):
+    t = tables(spark, customers=[(c, c, c, "a", "TX", "F") for c in "AB"],
+               shop_orders=[open_cart("a1", "A"), open_cart("a2", "A"), open_cart("a3", "A"), open_cart("b1", "B")],
+               shopping_carts=[("a1", "Q", "s", 1), ("a2", "P", "s", 5), ("a3", "P", "s", -5), ("b1", "P", "s", 5)],
+               stocks=[("P", "s", 5), ("Q", "s", 1)],
+               commands=[cmd(1, "purchase_cart", customer="A"), cmd(2, "purchase_cart", customer="A"),
+                         cmd(3, "purchase_cart", customer="B")])
+    got = carts.purchase_carts(t.commands, t.customers, t.shop_orders, t.shopping_carts, t.stocks)
+    assert outcomes(got) == ["OK", "OK", "NO_STOCK"]
+
+
+def test_a_refused_cart_change_leaves_a_returned_line_as_it_is(spark):
+    t = tables(spark, customers=[("A", "A", "A", "a", "TX", "F")], shop_orders=[open_cart("a1", "A")],
+               shopping_carts=[("a1", "P", "s", -2)], stocks=[("P", "s", 5000), ("Q", "s", 5000)],
+               products=[("P", "P", 1, D(5), D(1)), ("Q", "Q", 1, D(5), D(1))],
+               commands=[cmd(1, "change_cart", seller="s", customer="A", product="P", amount=1000),
+                         cmd(2, "change_cart", seller="s", customer="A", product="Q", amount=5)])
+    got = carts.change_carts(t.commands, t.customers, t.shop_orders, t.shopping_carts, t.products, t.stocks)
+    assert outcomes(carts.cart_change_outcomes(got)) == ["OVERWEIGHT", "OK"]
+
+
+def test_a_line_without_seller_shrinks(spark):
+    t = tables(spark, customers=[("A", "A", "A", "a", "TX", "F")], shop_orders=[open_cart("a1", "A")],
+               shopping_carts=[("a1", "P", None, 3)], products=[("P", "P", 1, D(1), D(1))],
+               commands=[cmd(1, "change_cart", customer="A", product="P", amount=-1)])
+    got = carts.change_carts(t.commands, t.customers, t.shop_orders, t.shopping_carts, t.products, t.stocks)
+    assert [r.amount for r in got.where("kind = 'line'").collect()] == [2]

@@ -79,6 +79,35 @@ class PieceEncoder:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _plain(self, piece: re.Match) -> bytes:
+        """Ids of a word with punctuation behind it, by the vocabulary alone."""
+        blank, word, marks = piece.groups()
+        word = blank + word if self.keeps_blanks else word.lower()
+        return b"".join(self.known.get(part) or self._part(part) for part in (word, marks) if part)
+
+    def _part(self, part: str) -> bytes:
+        """Ids of one word or run of punctuation, which is remembered."""
+        found = self.model.tokenize(part.encode().decode("latin-1").translate(self.letters))
+        self.known[part] = array("I", [t.id for t in found]).tobytes()
+        return self.known[part]
+
+    def _ranks(self, content: str) -> tiktoken.Encoding | None:
+        """The same vocabulary for a faster encoder, if it is a byte-level one without further steps."""
+        parts = json.loads(content)
+        if not self.keeps_blanks or parts["normalizer"] or (parts["pre_tokenizer"] or {}).get("type") != "ByteLevel":
+            return None
+        bytes_of = {chr(b): b for b in range(256)} | {letter: b for b, letter in self.letters.items()}
+        added = {t["content"] for t in parts["added_tokens"]}
+        ranks = {bytes(map(bytes_of.get, token)): i for token, i in parts["model"]["vocab"].items() if token not in added}
+        encoding = tiktoken.Encoding("pieces", pat_str=_BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
+        same = all(array("I", encoding.encode_ordinary(p)).tobytes() == self._whole([p])[0] for p in _PROBES)
+        return encoding if same else None
+
+    def _whole(self, pieces: list[str]) -> list[bytes]:
+        """Ids of any pieces, by all steps of the tokenizer."""
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
+
     def _plain(self, piece: re.Match) -> bytes:
         """Ids of a word with punctuation behind it, by the vocabulary alone."""
         blank, word, marks = piece.groups()

@@ -18,6 +18,8 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
+from souk.llm.words import LOWER
+
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
 # Pieces remembered by one worker, and the longest piece worth remembering.
@@ -56,6 +58,8 @@ class PieceEncoder:
         # A tokenizer that drops white space sees the same piece with and without a leading blank.
         self.keeps_blanks = bool(self.tokenizer.encode(" a  b", add_special_tokens=False).ids
                                  != self.tokenizer.encode("a b", add_special_tokens=False).ids)
+        self.lowers = bool(self.tokenizer.encode("AZ", add_special_tokens=False).ids
+                           == self.tokenizer.encode("az", add_special_tokens=False).ids)
         self.known: dict[str, bytes] = {}
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
@@ -121,6 +125,8 @@ class PieceEncoder:
         return array("I", [t.id for t in found]).tobytes()
 
     def _pieces(self, text: str) -> list[str]:
+        if self.lowers:
+            text = text.encode().translate(LOWER).decode()
         if not self.keeps_blanks:
             return text.replace("\n", " ").split(" ")
         if _ODD_BLANKS.search(text):

@@ -242,7 +242,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4)
     document of the group has an id.
     """
     rows = _grouped(docs, shingle, distance)
-    groups = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    # Stored first, so that both sides of the join are shuffled for it and Spark can split a large group.
+    groups = rows.groupBy("root").agg(F.min("doc_id").alias("component_id")).checkpoint()
     return rows.join(groups, "root").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -18,6 +18,9 @@ from souk.sources.tables import Tables
 # estimate stays within 5% of the exact count with overwhelming probability.
 DISTINCT_RSD = 0.01
 
+# Buckets (as a power of two) of the per-seller sketch: a standard error of 0.8%.
+SKETCH_LOG_BUCKETS = 14
+
 # Accuracy of the quantile sketch: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -57,13 +60,17 @@ def approx_top_products(t: Tables, report_share: float = 0.00075) -> DataFrame:
             .select("product_id", F.col("units").cast("double").alias("units")))
 
 
-def approx_seller_reach(t: Tables, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct customers each seller sold to, any status."""
+def approx_seller_reach(t: Tables, log_buckets: int = SKETCH_LOG_BUCKETS) -> DataFrame:
+    """Estimated distinct customers each seller sold to, any status.
+
+    Sellers grow with the data and most have few customers, so the sketch used
+    is one that stays small until it has seen many values.
+    """
     orders = (t.shop_orders.where(F.col("order_time").isNotNull()
                                   & F.col("customer_id").isNotNull())
               .select("order_id", "customer_id"))
     lines = (t.shopping_carts.where(F.col("seller_id").isNotNull())
              .select("order_id", "seller_id"))
     return (lines.join(orders, "order_id").groupBy("seller_id")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double")
-                 .alias("customers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(log_buckets)))
+                 .cast("double").alias("customers")))

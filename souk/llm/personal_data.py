@@ -42,10 +42,28 @@ def _is_phone(found: re.Match) -> bool:
     return 9 <= sum(c in DIGITS for c in found[0]) <= 15
 
 
-def _is_account(found: re.Match) -> bool:
-    """An IBAN's check digits: the whole number leaves 1 when divided by 97."""
-    plain = found["value"].replace(" ", "").upper()
-    return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+# Letters and digits of an IBAN by country.
+ACCOUNT_SIZES = {entry[:2]: int(entry[2:]) for entry in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 "
+    "FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LI21 LT20 LU20 "
+    "LV21 MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SE24 SI19 SK24 SM27 "
+    "TN24 TR26 UA29 VA22 VG24 XK20").split()}
+
+
+def _account_end(found: re.Match) -> int:
+    """Where an IBAN ends, or 0 if there is none: the whole number leaves 1 when divided by 97.
+
+    The words behind it can look like more of it. It has its country's length; for
+    other countries, it goes up to the last word with which the check digits fit.
+    """
+    value = found["value"]
+    size = ACCOUNT_SIZES.get(value[:2].upper())
+    for stop in [word.end() for word in re.finditer("[^ ]+", value)][::-1]:
+        plain = value[:stop].replace(" ", "").upper()
+        if (len(plain) == size if size else len(plain) >= 15) and int(
+                "".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+            return found.start("value") + stop
+    return 0
 
 
 @dataclass(frozen=True)
@@ -56,6 +74,7 @@ class Kind:
     held: frozenset
     form: re.Pattern
     valid: Callable[[re.Match], bool] = lambda found: True
+    end: Callable[[re.Match], int] = re.Match.end
 
 
 def _cues(*words: str) -> tuple[str, ...]:
@@ -76,8 +95,8 @@ KINDS = {
     "login": Kind(("://",), frozenset(_PLAIN + "+.-:/_%~!$&'*,;=@?#"),
                   re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://[^/@?#]+@[^/@?#]+")),
     "account": Kind(_cues("iban"), frozenset(_PLAIN + " :"),
-                    re.compile(r"(?i:iban)[ :]+(?P<value>[A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)"
-                               r"(?![A-Za-z0-9])"), _is_account),
+                    re.compile(r"(?i:iban)[ :]+(?=(?P<value>[A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){11,30})(?![A-Za-z0-9]))"),
+                    lambda found: _account_end(found) > 0, _account_end),
     "secret": Kind(_cues("token", "password", "secret", "api_key", "apikey"), frozenset(_PLAIN + "_-+/.= :\"'"),
                    re.compile(r"(?i:token|password|secret|api_?key)[\"']? ?[:=] ?[\"']?(?=[^ ]*[0-9])[A-Za-z0-9_+/.-]{12,}")),
 }
@@ -110,7 +129,11 @@ def find_items(text: str) -> list[tuple[int, int, str]]:
             while stop < len(text) and text[stop] in kind.held:
                 stop += 1
             seen[name] = stop
-            found += [(m.start(), m.end(), name) for m in kind.form.finditer(text, start, stop) if kind.valid(m)]
+            while item := kind.form.search(text, start, stop):
+                start = item.end()
+                if kind.valid(item):
+                    start = kind.end(item)
+                    found.append((item.start(), start, name))
     order = list(KINDS)
     return sorted(found, key=lambda item: (item[0], order.index(item[2])))
 

@@ -3,7 +3,7 @@
 How many documents hold each word of the licence templates is counted first. The two
 rarest words of a template are its anchors: where both stand in a document at the right
 distance, the template is laid over the text, its weight there summed, and its key
-phrase compared word by word.
+phrase and version compared word by word.
 """
 
 from __future__ import annotations
@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Template:
-    """A licence's words; ``key`` is the part that a notice must hold."""
+    """A licence's words; ``key`` and ``version`` are the parts that a notice must hold, each in its place."""
 
     label: str
     key: str
     rest: str = ""
+    version: str = ""
 
     @property
     def words(self) -> list[str]:
-        return f"{self.key} {self.rest}".split()
+        return f"{self.key} {self.rest} {self.version}".split()
 
 
 # Short notices, and openings of the licences themselves.
@@ -40,6 +41,16 @@ TEXTS = (
     Template("lgpl", "gnu lesser general public license"),
     Template("agpl-3", "gnu affero general public license version 3"),
     Template("mpl-2", "mozilla public license version 2"),
+    # Headers of source files, which have the version further on or in front.
+    *(Template(label, name, f"as published by the free software foundation{either}", version)
+      for label, name, version in (("gpl-3", "gnu general public license", "version 3"),
+                                   ("gpl-2", "gnu general public license", "version 2"),
+                                   ("agpl-3", "gnu affero general public license", "version 3"))
+      for either in (" either", "")),
+    Template("gpl-3", "version 3 of the gnu general public license"),
+    Template("gpl-2", "version 2 of the gnu general public license"),
+    Template("agpl-3", "version 3 of the gnu affero general public license"),
+    Template("mpl-2", "mozilla public license v 2"),
     Template("cc-by-sa", "cc by sa"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy",
              "of this software and associated documentation files"),
@@ -76,6 +87,7 @@ def _posting(number: int, template: Template, rarity: dict[str, float], base: bo
         F.lit(number).alias("template"), F.lit(template.label).alias("label"), F.lit(base).alias("base"),
         F.lit(first).alias("back"), F.lit(key[second]).alias("second"), F.lit(second).alias("second_at"),
         F.array(*map(F.lit, key)).alias("key"), F.array(*map(F.lit, words)).alias("words"),
+        F.array(*map(F.lit, template.version.split())).cast("array<string>").alias("version"),
         F.array(*[F.lit(rarity[w] / total) for w in words]).alias("weights"))
 
 
@@ -83,8 +95,8 @@ def find_licenses(docs: DataFrame, notices: tuple[Template, ...] = NOTICES, text
     """All columns of ``docs`` in ``document``, ``n_words`` of its ``text``, and the licences in ``places``.
 
     A place has the ``template`` (its number, notices first), ``label``, ``base`` (one of
-    ``notices``), ``start`` (in words, from 0), ``verified`` (the key phrase stands there
-    in full) and ``share``, the weight of the template's words that stand in place there.
+    ``notices``), ``start`` (in words, from 0), ``verified`` (the key phrase and the version
+    stand there in full) and ``share``, the weight of the template's words that stand in place there.
     Places where only the two rarest words of a key phrase fit are listed unverified.
     A null or empty text has no words and no places.
     """
@@ -104,9 +116,12 @@ def find_licenses(docs: DataFrame, notices: tuple[Template, ...] = NOTICES, text
     def laid(hit: Column, posting: Column) -> Column:
         start = hit["at"] - posting["back"]
         word = lambda at: F.get("words", at)
+        stands = lambda part, at: F.slice("words", at + 1, F.size(part)) == part
         return F.when((start >= 0) & (word(start + posting["second_at"]) == posting["second"]), F.struct(
             posting["template"].alias("template"), posting["label"].alias("label"), posting["base"].alias("base"),
-            start.alias("start"), (F.slice("words", start + 1, F.size(posting["key"])) == posting["key"]).alias("verified"),
+            start.alias("start"),
+            (stands(posting["key"], start) & stands(posting["version"], start + F.size(posting["words"]) - F.size(posting["version"])))
+            .alias("verified"),
             F.aggregate(F.transform(posting["words"], lambda w, i: F.when(word(start + i) == w, F.get(posting["weights"], i))
                                     .otherwise(0.0)), F.lit(0.0), lambda total, x: total + x).alias("share")))
 

@@ -2,8 +2,9 @@
 
 Every window of ``length`` words has one anchor, the window's shorter word sequence
 with the least hash, so equal windows have equal anchors. Occurrences of an anchor
-meet in one task. There each is extended to both sides, window by window, and a
-window that also starts earlier is repeated; neighbouring ones form one passage.
+meet in one task twice. First only short marks of their windows are sent, which
+leaves the windows that may be repeated. Of these, the words themselves are sent and
+compared, and a window whose words also start earlier is repeated.
 
 Word sequences that are frequent everywhere come last as anchors, which keeps groups
 small, and a repetition within one slice of the corpus is settled where it is read.
@@ -11,6 +12,7 @@ small, and a repetition within one slice of the corpus is settled where it is re
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +33,10 @@ MOST_AVOIDED = 100_000
 _NO_ID = -(1 << 63)
 
 WINDOWS = "task int, ids binary, tags binary, runs binary, anchors binary, marks binary, known binary"
+PASSAGES = "anchor long, id_key long, text_key long, start int, count int, words binary"
+REPEATED = "id_key long, text_key long, start long, count long"
 RUN = np.dtype([("doc", "<u2"), ("start", "<i4"), ("count", "<u2")])
-MARK = np.dtype([("high", "<u4"), ("low", "u1")])
+MARK = np.dtype("<u4")
 
 
 def least_within(values: np.ndarray, n: int) -> np.ndarray:
@@ -57,9 +61,16 @@ def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(breaks)))
 
 
+def anchors(hashes: np.ndarray, length: int, seed: int, avoided: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all sequences of ``seed`` words, and which of them is the anchor of each window."""
+    seeds = windows(hashes, seed)
+    rank = seeds >> np.uint64(1) | np.isin(seeds, avoided).astype(np.uint64) << np.uint64(63)
+    return seeds, least_within(rank, length - seed + 1)
+
+
 def slice_windows(ids: np.ndarray, tags: np.ndarray, texts: list[bytes], length: int, seed: int,
                   avoided: np.ndarray, tasks: int) -> Iterator[tuple]:
-    """The windows of a slice's texts for each task, with repetitions inside the slice as ``known``."""
+    """The windows of a slice's texts for each task, with those that are there more than once as ``known``."""
     order = np.lexsort((tags, ids))
     # Equal rows are one document and share what is removed.
     fresh = np.concatenate([[True], (ids[order][1:] != ids[order][:-1]) | (tags[order][1:] != tags[order][:-1])])
@@ -70,13 +81,13 @@ def slice_windows(ids: np.ndarray, tags: np.ndarray, texts: list[bytes], length:
         return
     hashes = words.hashes()
     whole = windows(hashes, length)[start]
-    seeds = windows(hashes, seed)
-    rank = seeds >> np.uint64(1) | np.isin(seeds, avoided).astype(np.uint64) << np.uint64(63)
-    anchor = least_within(rank, length - seed + 1)[start]
+    seeds, anchor = anchors(hashes, length, seed, avoided)
+    anchor = anchor[start]
     doc = np.searchsorted(words.first, start, "right") - 1
     start = start - words.first[doc]
     new = np.zeros(len(whole), bool)
-    new[np.unique(whole, return_index=True)[1]] = True
+    _, earliest, group, times = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+    new[earliest] = True
 
     def runs(chosen: np.ndarray, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Neighbouring chosen windows of one document (and equal ``apart``)."""
@@ -88,10 +99,9 @@ def slice_windows(ids: np.ndarray, tags: np.ndarray, texts: list[bytes], length:
     first, count, run_start = runs(chosen, anchor)
     run_anchor, run_doc = seeds[anchor[chosen[first]]], doc[chosen[first]]
     task = (mixed(run_anchor) % np.uint64(tasks)).astype(np.int64)
-    marks = np.zeros(len(chosen), MARK)
-    marks["high"], marks["low"] = whole[chosen] >> np.uint64(32), whole[chosen] & np.uint64(255)
+    marks = (whole[chosen] >> np.uint64(32)).astype(MARK)
 
-    again = np.flatnonzero(~new)
+    again = np.flatnonzero(times[group] > 1)
     if len(again):
         known_first, known_count, known_start = runs(again, np.zeros(len(whole), bool))
         known_doc = doc[again[known_first]]
@@ -118,8 +128,8 @@ def slice_windows(ids: np.ndarray, tags: np.ndarray, texts: list[bytes], length:
                marks[inside].tobytes(), np.concatenate([rows[1], np.array(longer, RUN)]).tobytes())
 
 
-def repeated_windows(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Id, tag, start and count of the runs of windows that also start earlier, from all slices' rows of a task."""
+def similar_windows(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Id, tag, start and count of the runs of windows that share their mark, from all slices' rows of a task."""
     ids, tags, runs, known, offset = [], [], [], [], 0
     for row in rows:
         own = np.frombuffer(row["ids"], np.int64)
@@ -131,21 +141,15 @@ def repeated_windows(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarr
         offset += len(own)
     ids, tags = np.concatenate(ids), np.concatenate(tags)
     doc, start, count = (np.concatenate(x) for x in zip(*runs))
-    anchors = np.frombuffer(b"".join(r["anchors"] for r in rows), np.uint64)
+    run_anchors = np.frombuffer(b"".join(r["anchors"] for r in rows), np.uint64)
     marks = np.frombuffer(b"".join(r["marks"] for r in rows), MARK)
-    # Documents in order; equal rows of different slices get the same rank.
-    order = np.lexsort((tags, ids))
-    rank = np.empty(len(ids), np.int64)
-    rank[order] = np.cumsum(np.concatenate([[0], (ids[order][1:] != ids[order][:-1]) | (tags[order][1:] != tags[order][:-1])]))
-    keys = np.repeat(mixed(anchors), count) ^ (marks["high"].astype(np.uint64) << np.uint64(8) | marks["low"])
+    keys = np.repeat(mixed(run_anchors), count) ^ marks
     keys = mixed(keys)
     window = np.repeat(start - (np.cumsum(count) - count), count) + np.arange(len(keys))
     run = np.repeat(np.arange(len(count)), count)
-    place = rank[doc[run]] << 32 | window
     by_key = np.argsort(keys, kind="stable")
     group, size = _runs(np.concatenate([[True], keys[by_key][1:] != keys[by_key][:-1]])) if len(keys) else (by_key, by_key)
-    earliest = np.repeat(np.minimum.reduceat(place[by_key], group), size) if len(keys) else place
-    again = np.sort(by_key[place[by_key] > earliest])
+    again = np.sort(by_key[np.repeat(size > 1, size)]) if len(keys) else by_key
     d, s = run[again], window[again]
     first, length = _runs(np.concatenate([[True], (d[1:] != d[:-1]) | (s[1:] != s[:-1] + 1)])) if len(again) else (again, again)
     doc = np.concatenate([doc[d[first]], *(k[0] for k in known)])
@@ -153,6 +157,47 @@ def repeated_windows(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarr
             np.concatenate([length, *(k[2] for k in known)]))
 
 
+def compared(text: bytes, edges: list[int], length: int, doc: tuple[int, int], start: int, seen: dict) -> list[tuple[bool, int, int]]:
+    """Runs of windows of a document's ``text``: whether they also stand elsewhere in ``seen``, start and count.
+
+    Words are joined by blanks and begin at ``edges``, the last of which is where another one
+    would; the first is number ``start`` of the document. ``seen`` has the place where each
+    window was met first.
+    """
+    runs, last = [], None
+    for at, (a, b) in enumerate(zip(edges, edges[length:]), start):
+        here = (doc, at)
+        repeated = seen.setdefault(text[a:b - 1], here) != here
+        if repeated != last:
+            runs.append((repeated, at))
+            last = repeated
+    stops = [at for _, at in runs[1:]] + [start + len(edges) - length]
+    return [(repeated, at, stop - at) for (repeated, at), stop in zip(runs, stops)]
+
+
+def slice_passages(ids: list[int], tags: list[int], texts: list[bytes], runs: list[list[dict]], length: int, seed: int,
+                   avoided: np.ndarray) -> Iterator[tuple]:
+    """The words of the windows in ``runs`` by anchor; those that also stand earlier in the slice come without words."""
+    order = sorted(range(len(ids)), key=lambda i: (ids[i], tags[i]))
+    words, seen = find_words([texts[i] for i in order]), {}
+    seeds, anchor = anchors(words.hashes(), length, seed, avoided)
+    for t, i in enumerate(order):
+        first = int(words.first[t])
+        chosen = np.unique(np.concatenate([np.arange(r["start"], r["start"] + r["count"]) for r in runs[i]]))
+        own = anchor[first + chosen]
+        begin, count = _runs(np.concatenate([[True], (chosen[1:] != chosen[:-1] + 1) | (own[1:] != own[:-1])]))
+        end = int(words.first[t + 1])
+        text = b" ".join(words.between(first, end))
+        edges = np.cumsum(np.append(0, words.end[first:end] - words.start[first:end] + 1)).tolist()
+        doc = ids[i], tags[i]
+        for at, n, key in zip(chosen[begin].tolist(), count.tolist(), seeds[own[begin]].view(np.int64).tolist()):
+            for repeated, start, size in compared(text, edges[at:at + n + length], length, doc, at, seen):
+                if repeated:
+                    yield ids[i] ^ tags[i], *doc, start, size, None
+                else:
+                    yield key, *doc, start, size, text[edges[start]:edges[start + size + length - 1] - 1]
+
+
 def frequent_sequences(docs: DataFrame, seed: int, most: int = MOST_AVOIDED) -> np.ndarray:
     """Sorted hashes of the ``most`` sequences of ``seed`` words that are most frequent over all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,6 +219,10 @@ def row_keys() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id_key"), F.xxhash64("text").alias("text_key")]
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text", *row_keys())
+
+
 def repeated_passages(docs: DataFrame, length: int = 20, seed: int = 8) -> DataFrame:
     """Runs of repeated windows of each document, as ``id_key, text_key, starts, counts``."""
     avoided = docs.sparkSession.sparkContext.broadcast(frequent_sequences(docs, seed))
@@ -190,17 +239,47 @@ def repeated_passages(docs: DataFrame, length: int = 20, seed: int = 8) -> DataF
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(x, pa.binary() if i else pa.int32()) for i, x in enumerate(zip(*rows))], names)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in batch.to_pylist()]
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in repeated_windows(rows)],
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in similar_windows(rows)],
                                              ["id_key", "text_key", "start", "count"])
 
-    found = (docs.select(*row_keys(), "text").mapInArrow(read, WINDOWS)
-             .repartitionById(tasks, F.col("task"))
-             .mapInArrow(compare, "id_key long, text_key long, start long, count long"))
-    return found.groupBy("id_key", "text_key").agg(
-        F.collect_list(F.struct(F.col("start").cast("int").alias("start"), F.col("count").cast("int").alias("count"))).alias("runs"))
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+        for batch in batches:
+            for part, texts in text_slices(batch, limit=READ_BYTES):
+                ids, tags, runs = (part[name].to_pylist() for name in ("id_key", "text_key", "runs"))
+                rows = slice_passages(ids, tags, texts, runs, length, seed, avoided.value)
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)],
+                                                 [f.split()[0] for f in PASSAGES.split(", ")])
+
+    def compare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchor, seen = None, {}
+        for batch in batches:
+            found = []
+            for key, doc, tag, start, count, passage in zip(*(c.to_pylist() for c in batch.columns)):
+                if passage is None:
+                    found.append((doc, tag, start, count))
+                    continue
+                if key != anchor:
+                    anchor, seen = key, {}
+                edges = [0, *(blank.end() for blank in re.finditer(b" ", passage)), len(passage) + 1]
+                found += [(doc, tag, s, n) for repeated, s, n in compared(passage, edges, length, (doc, tag), start, seen) if repeated]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)],
+                                                 ["id_key", "text_key", "start", "count"])
+
+    def by_document(found: DataFrame) -> DataFrame:
+        return found.groupBy("id_key", "text_key").agg(F.collect_list(
+            F.struct(F.col("start").cast("int").alias("start"), F.col("count").cast("int").alias("count"))).alias("runs"))
+
+    similar = by_document(docs.select(*row_keys(), "text").mapInArrow(read, WINDOWS)
+                          .repartitionById(tasks, F.col("task")).mapInArrow(compare_marks, REPEATED))
+    # The same columns as where passages are removed, so that Spark deals out the texts once for both.
+    return by_document(keyed(docs).join(similar, ["id_key", "text_key"]).mapInArrow(send, PASSAGES)
+                       .repartition(tasks, "anchor").sortWithinPartitions("anchor", "id_key", "text_key", "start")
+                       .mapInArrow(compare_words, REPEATED))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
@@ -244,7 +323,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
                      pa.array(columns[2], pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
                      pa.array(columns[3], pa.string())], ["doc_id", "n_words", "n_removed", "spans", "text"])
 
-    return (docs.select("doc_id", "text", *row_keys()).join(passages, ["id_key", "text_key"], "left")
+    return (keyed(docs).join(passages, ["id_key", "text_key"], "left")
             .select(F.col("doc_id").cast("long").alias("doc_id"), "text", "runs")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, "
                              "spans array<struct<start: int, stop: int>>, text string"))

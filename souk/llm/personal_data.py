@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import product
 
 import ahocorasick
 import pyarrow as pa
@@ -78,7 +79,8 @@ class Kind:
 
 
 def _cues(*words: str) -> tuple[str, ...]:
-    return tuple(form for w in words for form in (w.lower(), w.upper(), w.capitalize()))
+    """The words in every mix of upper and lower case."""
+    return tuple("".join(form) for w in words for form in product(*(sorted({c, c.upper()}) for c in w)))
 
 
 _PLAIN = LETTERS + DIGITS

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.decontamination import find_benchmark_passages
+from souk.llm.filter_audit import audit_filters
+from souk.llm.language_id import identify_languages, learn_languages
 from souk.llm.language_model import score_texts
 from souk.llm.licenses import find_licenses
 from souk.llm.packing import pack_documents
@@ -117,3 +119,16 @@ def license_notices(spark: SparkSession, path: str) -> DataFrame:
         "document.doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"), labels("base").alias("base_labels"), labels("verified").alias("labels"),
         F.least(F.lit(1.0), F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0))).alias("score"))
+
+
+def predicted_languages(spark: SparkSession, path: str) -> DataFrame:
+    """Language of every document, learned from the language column of four fifths of them."""
+    docs = _table(spark, path, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(_id_remainder(5) == 0, F.lit(False))
+    found = identify_languages(docs.select("doc_id", "text"), learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def filter_interactions(spark: SparkSession, path: str) -> DataFrame:
+    """What each of five filters removes at each step of each order, per language."""
+    return audit_filters(_table(spark, path, "documents"), _table(spark, path, "labels"))

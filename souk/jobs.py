@@ -8,6 +8,8 @@ Jobs that persist tables write them under a fresh folder of the store root
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -442,19 +444,29 @@ def ship_orders(spark: SparkSession, path: str) -> DataFrame:
     return shipped.select("seq", "orders_listed", "outcome")
 
 
+def _replay(spark: SparkSession, path: str, name: str) -> tuple[replay.Replay, Callable]:
+    _, keep = _writer(spark, name)
+    return replay.replay_command_log(_t(spark, path), keep), keep
+
+
 def replay_command_log(spark: SparkSession, path: str) -> DataFrame:
     """Replay the whole log; write outcomes and the final tables."""
-    _, keep = _writer(spark, "replay_command_log")
-    outcomes, tables = replay.replay_command_log(_t(spark, path), materialize=keep)
-    outcomes = keep(outcomes, "command_outcomes")
-    for name, df in tables.items():
+    result, keep = _replay(spark, path, "replay_command_log")
+    for name, df in result.tables.items():
         keep(df, name)
-    return outcomes
+    return keep(result.outcomes, "command_outcomes")
 
 
 def command_outcome_counts(spark: SparkSession, path: str) -> DataFrame:
     """Daily outcome counts per command kind from a full replay of the log."""
-    return replay.command_outcome_counts(replay_command_log(spark, path))
+    result, _ = _replay(spark, path, "command_outcome_counts")
+    return replay.command_outcome_counts(result.outcomes)
+
+
+def stock_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Every change of stock in a full replay of the log, with its cause and the balance it left."""
+    result, _ = _replay(spark, path, "stock_ledger")
+    return replay.stock_ledger(result.moves)
 
 
 # --- streaming -----------------------------------------------------------------

@@ -23,7 +23,9 @@ def write_table(df: DataFrame, location: str, name: str, mode: str = "overwrite"
     """Write ``df`` as table ``name`` under ``location`` and return it read back."""
     path = table_location(location, name)
     df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # With the schema given, no job reads the files' footers first.
+    stored = df.sparkSession.read
+    return (stored.schema(df.schema) if mode == "overwrite" else stored).parquet(path)
 
 
 def save_table(df: DataFrame, location: str, name: str, mode: str = "ignore") -> DataFrame:

@@ -212,3 +212,76 @@ def ship_orders(st: Store):
                 stock[k] -= a
         out[seq] = (seq, len(ids), res)
     return out
+
+
+def storefront(st: Store):
+    """Stock, cart, purchase and shipping commands of the log, applied one at a time.
+
+    Returns outcomes by ``seq``, the moves of stock as (seq, product, seller, command, change,
+    balance), and the store's final stock, cart lines and order states.
+    """
+    stock, orders = dict(st.pairs), dict(st.orders)
+    lines = {o: dict(own) for o, own in st.lines.items()}
+    outcomes, moves = {}, []
+
+    def move(seq, command, needs):
+        for (product, seller), need in needs.items():
+            stock[product, seller] -= need
+            if need:
+                moves.append((seq, product, seller, command, -need, stock[product, seller]))
+
+    def fits(needs):
+        if any(seller is None or (product, seller) not in stock for product, seller in needs):
+            return "FAILED"
+        return "OK" if all(need <= stock[pair] for pair, need in needs.items()) else "NO_STOCK"
+
+    for seq, _, command, seller, customer, product, _, amount, ids, *_ in st.events(
+            "change_stock", "change_cart", "show_cart", "purchase_cart", "ship"):
+        opened = sorted(o for o, (c, state) in orders.items() if c == customer and state == "CREATED")
+        cart = opened[0] if opened and customer in st.customers else None
+        pair = (product, seller)
+        outcome = "OK"
+        if command == "change_stock":
+            if None in (*pair, amount) or pair not in stock or stock[pair] + amount < 0:
+                outcome = "FAILED"
+            else:
+                move(seq, command, {pair: -amount})
+        elif command == "change_cart":
+            weight = st.weights.get(product)
+            held = sum(a * st.weights[p] for (p, _), a in lines.get(cart, {}).items() if st.weights.get(p) is not None)
+            if None in (*pair, amount) or customer not in st.customers or product not in st.weights:
+                outcome = "FAILED"
+            elif amount > 0:
+                outcome = fits({pair: amount})
+                if outcome == "OK":
+                    outcome = "FAILED" if weight is None else "OVERWEIGHT" if held + amount * weight > 15 else "OK"
+            if outcome == "OK":
+                if cart is None:
+                    cart = _cart_id(customer, seq)
+                    orders[cart] = (customer, "CREATED")
+                own = lines.setdefault(cart, {})
+                if amount > 0 or pair in own:
+                    own[pair] = own.get(pair, 0) + amount
+                    if amount < 0 and own[pair] <= 0:
+                        del own[pair]
+        elif command == "show_cart":
+            outcome = "OK" if cart else "FAILED"
+        elif command == "purchase_cart":
+            needs = lines.get(cart, {})
+            outcome = fits(needs) if cart else "EMPTY_CART" if customer else "FAILED"
+            if outcome == "OK":
+                move(seq, command, needs)
+                orders[cart] = (customer, "RECEIVED")
+        else:
+            needs = defaultdict(int)
+            for order in ids or ():
+                for own, units in lines.get(order, {}).items():
+                    needs[own] += units
+            known = ids is not None and all(order in orders for order in ids)
+            outcome = "OK" if known and fits(needs) == "OK" else "FAILED"
+            if outcome == "OK":
+                move(seq, command, needs)
+                for order in ids:
+                    orders[order] = (orders[order][0], "SHIPPED")
+        outcomes[seq] = outcome
+    return outcomes, moves, stock, lines, orders

@@ -1,8 +1,8 @@
-"""Token ids of texts, with each piece between blanks encoded once.
+"""Token ids of texts, equal to those of the tokenizers library and found faster.
 
-Both supported tokenizers work on pieces that never reach across a blank, so a
-text's ids are its pieces' ids in a row. Pieces repeat, and remembering their
-ids saves most of the encoding work.
+Byte-level vocabularies are handed to a faster encoder. Others work on pieces that
+never reach across a blank, so a text's ids are its pieces' ids in a row; pieces
+repeat, and remembering their ids saves most of the encoding work.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 _PLAIN_WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]*)")
 # How byte-level vocabularies divide texts into words.
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_PROBES = [" the", "The,", " Straße", " été.", " Ñandú!?", "x"]
+_PROBES = ["the", "The,", "Straße", "été.", "Ñandú!?", "x", "tokenisation;"]
+# Stands for the end of a word in the faster encoder of vocabularies that mark it.
+_END = "\x01"
 _SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
@@ -49,80 +51,62 @@ def _byte_letters() -> dict[int, str]:
 
 
 class PieceEncoder:
-    """Encodes texts to token ids; equal to encoding each whole text at once."""
+    """Encodes texts to token ids; equal to encoding each whole text by the tokenizers library."""
 
     def __init__(self, content: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
+        parts = json.loads(content)
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in parts["added_tokens"]) or r"(?!)")
         # A tokenizer that drops white space sees the same piece with and without a leading blank.
         self.keeps_blanks = bool(self.tokenizer.encode(" a  b", add_special_tokens=False).ids
                                  != self.tokenizer.encode("a b", add_special_tokens=False).ids)
         self.lowers = bool(self.tokenizer.encode("AZ", add_special_tokens=False).ids
                            == self.tokenizer.encode("az", add_special_tokens=False).ids)
+        # Pieces seen lately, and those seen before them.
         self.known: dict[str, bytes] = {}
-        self.model = self.tokenizer.model
-        self.letters = _byte_letters()
-        self.ranks = self._ranks(content)
-        self.plain = not self.ranks and all(self._plain(_PLAIN_WORD.fullmatch(p)) == self._whole([p])[0] for p in _PROBES)
-
-    def _ranks(self, content: str) -> tiktoken.Encoding | None:
-        """The same vocabulary for a faster encoder, if it is a byte-level one without further steps."""
-        parts = json.loads(content)
-        if not self.keeps_blanks or parts["normalizer"] or (parts["pre_tokenizer"] or {}).get("type") != "ByteLevel":
-            return None
-        bytes_of = {chr(b): b for b in range(256)} | {letter: b for b, letter in self.letters.items()}
-        added = {t["content"] for t in parts["added_tokens"]}
-        ranks = {bytes(map(bytes_of.get, token)): i for token, i in parts["model"]["vocab"].items() if token not in added}
-        encoding = tiktoken.Encoding("pieces", pat_str=_BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
-        same = all(array("I", encoding.encode_ordinary(p)).tobytes() == self._whole([p])[0] for p in _PROBES)
-        return encoding if same else None
-
-    def _whole(self, pieces: list[str]) -> list[bytes]:
-        """Ids of any pieces, by all steps of the tokenizer."""
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
-
-    def _plain(self, piece: re.Match) -> bytes:
-        """Ids of a word with punctuation behind it, by the vocabulary alone."""
-        blank, word, marks = piece.groups()
-        word = blank + word if self.keeps_blanks else word.lower()
-        return b"".join(self.known.get(part) or self._part(part) for part in (word, marks) if part)
-
-    def _part(self, part: str) -> bytes:
-        """Ids of one word or run of punctuation, which is remembered."""
-        found = self.model.tokenize(part.encode().decode("latin-1").translate(self.letters))
-        self.known[part] = array("I", [t.id for t in found]).tobytes()
-        return self.known[part]
-
-    def _ranks(self, content: str) -> tiktoken.Encoding | None:
-        """The same vocabulary for a faster encoder, if it is a byte-level one without further steps."""
-        parts = json.loads(content)
-        if not self.keeps_blanks or parts["normalizer"] or (parts["pre_tokenizer"] or {}).get("type") != "ByteLevel":
-            return None
-        bytes_of = {chr(b): b for b in range(256)} | {letter: b for b, letter in self.letters.items()}
+        self.older: dict[str, bytes] = {}
+        ranks = self._ranks(parts)
+        byte_level = self.keeps_blanks and not parts["normalizer"] and (parts["pre_tokenizer"] or {}).get("type") == "ByteLevel"
+        self.texts = self.words = None
+        if byte_level:
+            encoding = tiktoken.Encoding("texts", pat_str=_BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
+            if all(encoding.encode_to_numpy(p).tobytes() == self._whole([p])[0] for p in _PROBES):
+                self.texts = encoding
+        elif self.lowers and not self.keeps_blanks and len(ranks) > 256:
+            self.words = tiktoken.Encoding("words", pat_str=f"[^{_END}]*{_END}", mergeable_ranks=ranks, special_tokens={})
+            self.ends_word = np.zeros(max(ranks.values()) + 1, bool)
+            self.ends_word[[i for token, i in ranks.items() if token.endswith(_END.encode())]] = True
+            if self._plain(_PROBES) != self._whole(_PROBES):
+                self.words = None
+
+    @staticmethod
+    def _ranks(parts: dict) -> dict[bytes, int]:
+        """The vocabulary as bytes, for a faster encoder; the end of a word is written as the character ``_END``."""
+        bytes_of = {chr(b): b for b in range(256)} | {letter: b for b, letter in _byte_letters().items()}
         added = {t["content"] for t in parts["added_tokens"]}
-        ranks = {bytes(map(bytes_of.get, token)): i for token, i in parts["model"]["vocab"].items() if token not in added}
-        encoding = tiktoken.Encoding("pieces", pat_str=_BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
-        same = all(array("I", encoding.encode_ordinary(p)).tobytes() == self._whole([p])[0] for p in _PROBES)
-        return encoding if same else None
+        end = parts["model"].get("end_of_word_suffix") or ""
+        ranks = {}
+        for token, i in parts["model"]["vocab"].items():
+            stem = token.removesuffix(end)
+            if token not in added and all(c in bytes_of for c in stem):
+                ranks[bytes(map(bytes_of.get, stem)) + _END.encode() * (stem != token)] = i
+        return ranks
 
     def _whole(self, pieces: list[str]) -> list[bytes]:
         """Ids of any pieces, by all steps of the tokenizer."""
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def _plain(self, piece: re.Match) -> bytes:
-        """Ids of a word with punctuation behind it, by the vocabulary alone."""
-        blank, word, marks = piece.groups()
-        if self.keeps_blanks:
-            word = blank + word
-        else:
-            word = word.lower()
-        found = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
-        if marks:
-            found += self.model.tokenize(marks)
-        return array("I", [t.id for t in found]).tobytes()
+    def _plain(self, pieces: list[str]) -> list[bytes]:
+        """Ids of words with punctuation behind them, all in one go."""
+        parts = [_PLAIN_WORD.fullmatch(piece).groups() for piece in pieces]
+        joined = "".join(f"{word}{_END}{marks}{_END}" if marks else f"{word}{_END}" for _, word, marks in parts).lower()
+        ids = self.words.encode_to_numpy(joined)
+        word_ends = np.flatnonzero(self.ends_word[ids]) + 1
+        last = word_ends[np.cumsum([2 if marks else 1 for *_, marks in parts]) - 1].tolist() if parts else []
+        data = ids.astype("<u4").tobytes()
+        return [data[4 * start:4 * end] for start, end in zip([0, *last], last)]
 
     def _pieces(self, text: str) -> list[str]:
         if self.lowers:
@@ -138,29 +122,41 @@ class PieceEncoder:
         return pieces[1:]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text, without special tokens, as unsigned 32-bit numbers."""
+        """Ids of each text as unsigned 32-bit numbers.
+
+        No special tokens are added; those written out in a text count as such.
+        """
+        odd = [i for i, text in enumerate(texts) if self.special.search(text)]
+        if odd:
+            ordinary = list(texts)
+            for i in odd:
+                ordinary[i] = ""
+            out = self._encode(ordinary)
+            for i, ids in zip(odd, self._whole([texts[i] for i in odd])):
+                out[i] = np.frombuffer(ids, np.uint32)
+            return out
+        return self._encode(texts)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        if self.texts:
+            return [self.texts.encode_to_numpy(text).astype(np.uint32, copy=False) for text in texts]
         pieces = [self._pieces(t) for t in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known, long = self.known, []
-        new = list(set(chain.from_iterable(pieces)).difference(known))
-        other = []
-        for piece in new:
-            if self.ranks and len(piece) <= _LONG_PIECE:
-                known[piece] = array("I", self.ranks.encode_ordinary(piece)).tobytes()
-                continue
-            found = self.plain and len(piece) <= _LONG_PIECE and _PLAIN_WORD.fullmatch(piece)
-            if found:
-                known[piece] = self._plain(found)
-            else:
-                other.append(piece)
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        new = set(chain.from_iterable(pieces)).difference(known)
+        known.update((piece, older[piece]) for piece in new & older.keys())
+        new -= older.keys()
+        plain = [p for p in new if len(p) <= _LONG_PIECE and _PLAIN_WORD.fullmatch(p)] if self.words else []
+        known.update(zip(plain, self._plain(plain)) if plain else ())
+        other = list(new.difference(plain))
         for at in range(0, len(other), 10_000):
             part = other[at:at + 10_000]
             known.update(zip(part, self._whole(part)))
-            long.extend(piece for piece in part if len(piece) > _LONG_PIECE)
         out = [np.frombuffer(b"".join(map(known.__getitem__, p)), np.uint32) for p in pieces]
-        for piece in long:
-            del known[piece]
+        for piece in other:
+            if len(piece) > _LONG_PIECE:
+                del known[piece]
         return out
 
 

@@ -18,7 +18,7 @@ from souk.operators import (carts, catalog, commands, integrity, inventory, repl
                             summaries)
 from souk.plans import analytics, approx, sales
 from souk.session import fresh_location
-from souk.sources import store, uploads
+from souk.sources import csv, store, uploads
 from souk.sources.tables import STORE_TABLES, Tables
 from souk.streaming import jobs as streams
 
@@ -144,6 +144,10 @@ def cart_weights(spark: SparkSession, path: str) -> DataFrame:
     return analytics.cart_weights(_t(spark, path))
 
 
+def stock_cover(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.stock_cover(_t(spark, path))
+
+
 def oversold_cart_lines(spark: SparkSession, path: str) -> DataFrame:
     return analytics.oversold_cart_lines(_t(spark, path))
 
@@ -260,6 +264,24 @@ def cascade_rekey_products(spark: SparkSession, path: str,
     return integrity.rekey_summary(t, rekeyed)
 
 
+def cascade_rekey_store(spark: SparkSession, path: str, mappings: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Give categories, customers and orders new ids in all six tables that hold them; write these tables.
+
+    ``mappings`` has old_id and new_id per table (product_category, customers, shop_orders). By
+    default every id changes, so that the store can be merged with another one. A mapping that
+    gives two rows one key is refused before anything is written.
+    """
+    t = _t(spark, path)
+    out, keep = _writer(spark, "cascade_rekey_store")
+    mappings = {name: keep(mapping, f"_{name}_ids") for name, mapping in (mappings or integrity.shifted_keys(t)).items()}
+    for name, mapping in mappings.items():
+        integrity.refuse_clashes(t, name, mapping)
+    changed = {name: keep(df, f"_{name}") for name, df in integrity.cascade_rekey_store(t, mappings).items()}
+    for name, df in changed.items():
+        keep(df.select(*t.table(name).columns), name)
+    return integrity.rekeyed_columns(changed)
+
+
 # --- catalogue uploads and summaries ----------------------------------------
 
 
@@ -324,15 +346,48 @@ def category_avg_prices(spark: SparkSession, path: str) -> DataFrame:
     return state.select(*summaries.SUMMARY_COLUMNS)
 
 
-def refresh_avg_prices(spark: SparkSession, path: str) -> DataFrame:
-    """Refresh a stored price summary with the products new in the uploads."""
+def _price_history(spark: SparkSession, path: str, job: str, location: str | None) -> DataFrame:
+    """The stored price history, continued with the uploads it doesn't hold yet."""
+    t = _t(spark, path)
+    location = location or fresh_location(spark, job)
+    history = store.save_table(summaries.first_totals(t.products), location, "category_price_history")
+    fresh = catalog.uploaded_products(t.products, t.catalog_uploads, t.product_category)
+    # Written apart first: a table can't be read and appended to in one job.
+    step = store.write_table(summaries.further_totals(history, fresh), fresh_location(spark, job), "further_totals")
+    return store.save_table(step, location, "category_price_history", mode="append")
+
+
+def refresh_avg_prices(spark: SparkSession, path: str, location: str | None = None) -> DataFrame:
+    """Refresh the price summary stored under ``location`` with the products new in the uploads.
+
+    The first run starts from the catalogue, later ones from what the run before them left.
+    Without a location, a new one is taken.
+    """
+    history = _price_history(spark, path, "refresh_avg_prices", location)
+    return summaries.current_state(history).select(*summaries.SUMMARY_COLUMNS)
+
+
+def category_price_history(spark: SparkSession, path: str, location: str | None = None) -> DataFrame:
+    """How each uploaded product file moved the mean prices; keeps the summary under ``location`` up to date."""
+    return summaries.price_history(_price_history(spark, path, "category_price_history", location))
+
+
+def price_update_impact(spark: SparkSession, path: str) -> DataFrame:
+    """How the uploaded catalogue changes would restate past monthly revenue; changes nothing."""
     t = _t(spark, path)
-    out = fresh_location(spark, "refresh_avg_prices")
-    stored = store.write_table(summaries.price_state(t.products), out, "category_avg_prices")
-    fresh = catalog.new_products(t.products, t.catalog_uploads, t.product_category)
-    refreshed = summaries.refresh_avg_prices(stored, fresh)
-    return store.write_table(refreshed, out, "category_avg_prices_refreshed") \
-        .select(*summaries.SUMMARY_COLUMNS)
+    updated = catalog.upsert_catalog_products(t.products, t.catalog_uploads, t.product_category)
+    return analytics.price_update_impact(t, updated)
+
+
+def load_csv_files(spark: SparkSession, files: str) -> DataFrame:
+    """Load the catalogue's files under ``files/<table>``; write typed tables and a quarantine, return the customers."""
+    _, keep = _writer(spark, "load_csv_files")
+    loaded = {}
+    for name in ("product_category", "products", "customers"):
+        rows, misfits = csv.read_csv(spark, name, f"{files.rstrip('/')}/{name}")
+        loaded[name] = keep(rows, name)
+        keep(misfits, f"{name}_quarantine")
+    return loaded["customers"]
 
 
 def write_store_snapshot(spark: SparkSession, path: str) -> DataFrame:

@@ -1,87 +1,27 @@
 """Cart changes, purchases and shipping applied in bulk from the command log.
 
-``change_carts`` is a sequential fold per customer: each change sees the cart
-the earlier accepted changes left.
-
-Purchases and shipments span several stock pairs and compete for stock, so
-no single partitioning makes them independent. They are settled in rounds:
-in every round, each open request is checked against the demand of earlier
-requests on each of its pairs, using chunked running sums in ``seq`` order:
-
-* refused when its demand plus that of the earlier *accepted* requests
-  exceeds the stock of some pair (later decisions can only add demand);
-* accepted when its demand plus that of every earlier accepted *or open*
-  request fits on all of its pairs (nothing still open can take more).
-
-The earliest open request is always settled, so every round makes progress.
-Each round's decisions are checkpointed to cut the lineage; a round limit
-turns a runaway input into an error instead of a partial answer.
+Each operator applies the commands of its kind in ``seq`` order to the tables it
+is given. They are settled like the whole log is (see ``storefront``).
 """
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.functions.columns import EMPTY_CART, FAILED, NO_STOCK, OK, OVERWEIGHT
+from souk.functions.columns import FAILED, NO_STOCK, OK, OVERWEIGHT
+from souk.operators.cart_tables import (MAX_CART_WEIGHT, PAIR, cart_lines, current_cart_ids,
+                                        new_cart_id, new_cart_id_col, product_weights)
 from souk.operators.commands import events
-from souk.operators.fold import none_if_nan, ordered_fold
-from souk.operators.scan import chunk_width, running_before
-from souk.plans.analytics import distinct_cart_rows, open_orders, stock_pairs
-from souk.session import ensure_checkpoint_dir
-
-PAIR = ["product_id", "seller_id"]
-
-# Largest cart weight accepted by a cart change, in hundredths of a kilogram.
-MAX_CART_WEIGHT = 1500
-
-MAX_ROUNDS = 10_000
-
-
-def cart_lines(carts: DataFrame) -> DataFrame:
-    """Cart lines summed per (order, product, seller), identical rows once."""
-    return (distinct_cart_rows(carts.where(F.col("amount").isNotNull()))
-            .groupBy("order_id", "product_id", "seller_id")
-            .agg(F.sum("amount").cast("bigint").alias("amount")))
-
-
-def current_cart_ids(orders: DataFrame) -> DataFrame:
-    """Each customer's current cart: the open order with the smallest id."""
-    return (open_orders(orders).where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id").agg(F.min("order_id").alias("order_id")))
+from souk.operators.fold import none_if_nan
+from souk.operators.storefront import apply_in_sequence
+from souk.plans.analytics import stock_pairs
 
-
-def new_cart_id_col(customer_id, seq):
-    """``new_cart_id`` as a native column expression (md5 laid out as a UUID)."""
-    h = F.md5(F.concat_ws("#", customer_id, seq.cast("string")))
-    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-                       F.substring(h, 17, 4), F.substring(h, 21, 12))
-
-
-def product_weights(products: DataFrame) -> DataFrame:
-    """Weight per product id in hundredths of a kilogram (one row per id)."""
-    return products.groupBy("product_id").agg(
-        (F.min("weight") * 100).cast("bigint").alias("weight"))
-
-
-def new_cart_id(customer_id: str, seq: int) -> str:
-    """Id of the cart a change opens: derived from the customer and the event.
-
-    The same event always opens the same id, so a rerun reproduces its carts.
-    """
-    digest = hashlib.md5(f"{customer_id}#{seq}".encode("utf-8")).hexdigest()
-    return str(uuid.UUID(digest))
+__all__ = ["cart_lines", "current_cart_ids", "product_weights"]
 
 
 # --- cart changes ------------------------------------------------------------
 
-CART_FOLD_SCHEMA = ("kind string, seq bigint, customer_id string, outcome string, "
-                    "order_id string, product_id string, seller_id string, amount bigint")
-
-
 def _cart_step(state, row):
     if state is None:
         state = {"cart": None, "lines": {}, "weights": {}, "total": 0, "new": False,
@@ -138,59 +78,26 @@ def _cart_step(state, row):
                    "outcome": outcome, "order_id": state["cart"]}
 
 
-def _cart_finish(key, state):
-    if state is None or state["cart"] is None or not (state["changed"] or state["new"]):
-        return []
-    customer = key[0]
-    rows = [{"kind": "cart_new" if state["new"] else "cart_changed", "customer_id": customer,
-             "order_id": state["cart"]}]
-    for (product, seller), amount in state["lines"].items():
-        rows.append({"kind": "line", "customer_id": customer, "order_id": state["cart"],
-                     "product_id": product, "seller_id": seller, "amount": amount})
-    return rows
-
-
 def change_carts(commands: DataFrame, customers: DataFrame, orders: DataFrame,
                  carts: DataFrame, products: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Apply ``change_cart`` events in ``seq`` order per customer.
+    """Apply ``change_cart`` events in ``seq`` order.
 
     Returns rows by ``kind``: 'event' rows are the outcomes (seq,
     customer_id, outcome, order_id); 'cart_new' / 'cart_changed' rows name
     the carts the events opened or changed, and 'line' rows hold their final
-    lines. Each customer's events are walked in order, holding one cart at a time.
+    lines.
     """
-    ev = events(commands, "change_cart").select("seq", "customer_id", "product_id",
-                                               "seller_id", "amount")
-    weights = product_weights(products).withColumn("product_known", F.lit(True))
-    known = customers.select("customer_id").distinct().withColumn("customer_known", F.lit(True))
-    e = (ev.join(known, "customer_id", "left")
-         .join(weights, "product_id", "left")
-         .join(stock_pairs(stocks), PAIR, "left")
-         .select(F.lit("event").alias("kind"), "customer_id", "seq", "product_id", "seller_id",
-                 F.col("amount").cast("bigint").alias("amount"), "weight",
-                 F.col("stock").cast("bigint").alias("stock"),
-                 F.coalesce("customer_known", F.lit(False)).alias("customer_known"),
-                 F.coalesce("product_known", F.lit(False)).alias("product_known"),
-                 F.lit(None).cast("string").alias("order_id")))
-    active = ev.select("customer_id").distinct()
-    current = current_cart_ids(orders).join(active, "customer_id", "left_semi")
-    lines = (cart_lines(carts.join(current.select("order_id"), "order_id", "left_semi"))
-             .join(current, "order_id")
-             .join(product_weights(products), "product_id", "left"))
-
-    def seeded(df: DataFrame, kind: str, seq: int) -> DataFrame:
-        return df.select(
-            F.lit(kind).alias("kind"), "customer_id", F.lit(seq).cast("bigint").alias("seq"),
-            *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
-              for c, t in (("product_id", "string"), ("seller_id", "string"),
-                           ("amount", "bigint"), ("weight", "bigint"), ("stock", "bigint"))],
-            F.lit(True).alias("customer_known"), F.lit(True).alias("product_known"),
-            F.col("order_id").cast("string"))
-
-    rows = (seeded(current, "cart", -2).unionByName(seeded(lines, "line", -1))
-            .unionByName(e))
-    return ordered_fold(rows, ["customer_id"], "seq", _cart_step, CART_FOLD_SCHEMA,
-                        finish=_cart_finish)
+    ev = events(commands, "change_cart")
+    settled = apply_in_sequence(ev, customers, orders, carts, products, stocks)
+    own = new_cart_id_col(F.col("customer_id"), F.col("seq"))
+    outcomes = settled.outcomes.join(ev.select("seq", "customer_id"), "seq")
+    opened = outcomes.where((F.col("outcome") == OK) & (F.col("order_id") == own)).select(
+        "order_id", "customer_id", F.lit("cart_new").alias("kind"))
+    touched = settled.carts.join(opened, "order_id", "left").withColumn(
+        "kind", F.coalesce("kind", F.lit("cart_changed")))
+    return (outcomes.select(F.lit("event").alias("kind"), "seq", "customer_id", "outcome", "order_id")
+            .unionByName(touched, True)
+            .unionByName(settled.cart_lines.withColumn("kind", F.lit("line")), True))
 
 
 def cart_change_outcomes(folded: DataFrame) -> DataFrame:
@@ -211,122 +118,32 @@ def apply_cart_changes(folded: DataFrame, orders: DataFrame,
     return orders.unionByName(new), new_carts
 
 
-# --- allocation rounds ------------------------------------------------------------
-
-def _decide(rows: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """One round: verdicts for the open requests whose rows have role 'open'.
-
-    ``rows`` holds demand per (seq, product, seller) with ``role`` 'ok' for
-    accepted requests, 'open' for requests being decided and 'bound' for an
-    upper bound of demand not yet assigned to a request. Amounts may be
-    negative (a deducted negative line returns stock), so the stock left
-    before a request lies between two bounds: at least ``stock - accepted -
-    open positive demand`` and at most ``stock - accepted - open negative
-    demand``. A request is accepted when every line fits the first and
-    refused when some line exceeds the second. Returns (seq, verdict) with
-    verdict 'accept', 'refuse' or null.
-    """
-    # Only pairs some open request asks for can change a verdict.
-    contested = rows.where(F.col("role") == "open").select(*PAIR).distinct()
-    amount = F.col("amount")
-    is_ok = F.col("role") == "ok"
-    r = (rows.join(contested, PAIR, "left_semi")
-         .withColumn("_acc", F.when(is_ok, amount).otherwise(0))
-         .withColumn("_pos", F.when(~is_ok & (amount > 0), amount).otherwise(0))
-         .withColumn("_neg", F.when(~is_ok & (amount < 0), amount).otherwise(0)))
-    r = running_before(r, PAIR, "seq", ["_acc", "_pos", "_neg"], "sum",
-                       ["_acc_before", "_pos_before", "_neg_before"], width=width)
-    r = r.where(F.col("role") == "open").join(pairs, PAIR)
-    taken = F.col("_acc_before") + amount
-    refuse = taken + F.col("_neg_before") > F.col("stock")
-    accept = taken + F.col("_pos_before") <= F.col("stock")
-    per = r.groupBy("seq").agg(F.max(refuse.cast("int")).alias("_refuse"),
-                               F.min(accept.cast("int")).alias("_accept"))
-    return per.select("seq", F.when(F.col("_refuse") == 1, "refuse")
-                      .when(F.col("_accept") == 1, "accept").alias("verdict"))
-
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
-
-    The plan is cached first, so writing the checkpoint does not compute the
-    round a second time.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
-
+# --- shipping ----------------------------------------------------------------------
 
 def ship_orders(commands: DataFrame, orders: DataFrame, carts: DataFrame, stocks: DataFrame,
-                deduct_stock: bool = True, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                deduct_stock: bool = True) -> DataFrame:
     """Apply ``ship`` events all-or-nothing; one row per event with its outcome.
 
     Returns (seq, ts, order_ids, orders_listed, outcome). An id listed twice
     demands its lines twice. With ``deduct_stock=False`` stock is neither
     checked nor deducted and only unknown orders or a null list fail.
     """
-    ev = events(commands, "ship").select("seq", "ts", "order_ids")
-    listed = ev.select("seq", F.explode("order_ids").alias("order_id"))
-    known_orders = orders.select("order_id").distinct().withColumn("_known", F.lit(True))
-    unknown = (listed.join(known_orders, "order_id", "left")
-               .where(F.col("_known").isNull()).select("seq").distinct())
-    pairs = stock_pairs(stocks)
-    demand = (listed.join(cart_lines(carts.join(listed.select("order_id").distinct(),
-                                                "order_id", "left_semi")), "order_id")
-              .groupBy("seq", *PAIR).agg(F.sum("amount").alias("amount")))
+    ev = events(commands, "ship")
     if deduct_stock:
-        missing = (demand.join(pairs, PAIR, "left")
-                   .where(F.col("seller_id").isNull() | F.col("stock").isNull())
-                   .select("seq").distinct())
-        static_failed = unknown.unionByName(missing).distinct()
+        nobody = orders.select("customer_id").limit(0)
+        outcomes = apply_in_sequence(ev, nobody, orders, carts, _no_products(stocks), stocks).outcomes
     else:
-        static_failed = unknown
-    base = (ev.join(static_failed.withColumn("_failed", F.lit(True)), "seq", "left")
-            .select("seq", F.when(F.col("order_ids").isNull() | F.col("_failed"), FAILED)
-                    .alias("outcome")))
-    if deduct_stock:
-        decided = _allocate_independent(base, demand, pairs, FAILED, max_rounds)
-    else:
-        decided = base.select("seq", F.coalesce("outcome", F.lit(OK)).alias("outcome"))
-    return ev.join(decided, "seq").select(
-        "seq", "ts", "order_ids", F.size("order_ids").cast("int").alias("orders_listed"),
-        "outcome").withColumn("orders_listed", F.when(F.col("order_ids").isNull(),
-                                                      F.lit(None).cast("int"))
-                              .otherwise(F.col("orders_listed")))
+        unknown = (ev.select("seq", F.explode("order_ids").alias("order_id")).join(orders, "order_id", "left_anti")
+                   .select("seq").distinct().withColumn("unknown", F.lit(True)))
+        outcomes = ev.join(unknown, "seq", "left").select(
+            "seq", F.when(F.col("order_ids").isNull() | F.col("unknown"), FAILED).otherwise(OK).alias("outcome"))
+    listed = F.when(F.col("order_ids").isNotNull(), F.size("order_ids")).cast("int")
+    return ev.join(outcomes, "seq").select("seq", "ts", "order_ids", listed.alias("orders_listed"), "outcome")
 
 
-def _allocate_independent(base: DataFrame, demand: DataFrame, pairs: DataFrame,
-                          refusal: str, max_rounds: int) -> DataFrame:
-    """Settle requests that compete only through stock; returns (seq, outcome).
-
-    ``base`` holds every request with its outcome when already known (null
-    while open); ``demand`` the demand per (seq, product, seller).
-    """
-    width = chunk_width(base, "seq")
-    demand = _checkpoint(demand.join(base.where(F.col("outcome").isNull()).select("seq"),
-                                     "seq", "left_semi"))
-    # A request without demand rows (an empty list) fits whatever the stock.
-    has_rows = demand.select("seq").distinct().withColumn("_rows", F.lit(True))
-    status = _checkpoint(
-        base.join(has_rows, "seq", "left")
-        .select("seq", F.when(F.col("outcome").isNull() & F.col("_rows").isNull(), OK)
-                .otherwise(F.col("outcome")).alias("outcome")))
-    for _ in range(max_rounds):
-        if status.where(F.col("outcome").isNull()).isEmpty():
-            return status
-        role = F.when(F.col("outcome").isNull(), "open").when(F.col("outcome") == OK, "ok")
-        rows = (demand.join(status, "seq").select("seq", *PAIR, "amount", role.alias("role"))
-                .where(F.col("role").isNotNull()))
-        verdicts = _decide(rows, pairs, width)
-        decided = (F.when(F.col("verdict") == "refuse", refusal)
-                   .when(F.col("verdict") == "accept", OK))
-        status = _checkpoint(
-            status.join(verdicts, "seq", "left")
-            .select("seq", F.coalesce(F.col("outcome"), decided).alias("outcome")))
-    raise RuntimeError(f"allocation did not settle within {max_rounds} rounds")
+def _no_products(stocks: DataFrame) -> DataFrame:
+    """Purchases and shipments don't depend on weights."""
+    return stocks.limit(0).select("product_id", F.lit(None).cast("decimal(12,2)").alias("weight"))
 
 
 def shipped_tables(shipped: DataFrame, orders: DataFrame, carts: DataFrame,
@@ -355,138 +172,14 @@ def shipped_tables(shipped: DataFrame, orders: DataFrame, carts: DataFrame,
 # --- purchases -------------------------------------------------------------------
 
 def purchase_carts(commands: DataFrame, customers: DataFrame, orders: DataFrame,
-                   carts: DataFrame, stocks: DataFrame,
-                   max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                   carts: DataFrame, stocks: DataFrame) -> DataFrame:
     """Apply ``purchase_cart`` events; returns (seq, ts, customer_id, order_id, outcome).
 
-    A customer's events buy its open carts in id order: an event tries the
-    cart after those the customer's earlier accepted events bought. A cart
-    that is missing or has a line without a seller or stock row stays that
-    way, so once a customer gets ``EMPTY_CART`` or ``FAILED`` every later
-    event of it gets the same. Stock only shrinks on a pair unless some cart
-    returns units of it (a negative line), so a ``NO_STOCK`` cart whose pairs
-    no cart returns stays refused for the customer's later events too; one
-    that may be refilled is tried again by the next event. Each round decides
-    the earliest open event of every customer, counting the demand of the
-    carts its later events could still buy as possible earlier demand for
-    the requests after them.
+    A customer's events buy its open carts in id order, each all-or-nothing.
     """
-    ev = events(commands, "purchase_cart").select("seq", "ts", "customer_id")
-    known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    ev = ev.join(known, "customer_id", "left")
-    by_id = Window.partitionBy("customer_id").orderBy("order_id")
-    width = chunk_width(ev, "seq")
-    # Events numbered per customer with a chunked running count, so a customer
-    # with most of the events is still numbered in parallel.
-    buyers = _checkpoint(running_before(
-        ev.where(F.col("_known")).select("seq", "customer_id", F.lit(1).alias("_one")),
-        ["customer_id"], "seq", "_one", "sum", "rank", width=width, inclusive=True)
-        .drop("_one"))
-    open_carts = (open_orders(orders).where(F.col("customer_id").isNotNull())
-                  .join(buyers.select("customer_id").distinct(), "customer_id", "left_semi")
-                  .select("customer_id", "order_id")
-                  .withColumn("cart_no", F.row_number().over(by_id)))
-    pairs = stock_pairs(stocks)
-    lines = cart_lines(carts.join(open_carts.select("order_id"), "order_id", "left_semi"))
-    unsuitable = (lines.join(pairs, PAIR, "left")
-                  .where(F.col("seller_id").isNull() | F.col("stock").isNull())
-                  .select("order_id").distinct().withColumn("bad", F.lit(True)))
-    filled = lines.select("order_id").distinct().withColumn("filled", F.lit(True))
-    returned = lines.where(F.col("amount") < 0).select(*PAIR).distinct()
-    refillable = (lines.join(returned, PAIR, "left_semi").select("order_id").distinct()
-                  .withColumn("refill", F.lit(True)))
-    cart_info = _checkpoint(
-        open_carts.join(unsuitable, "order_id", "left").join(filled, "order_id", "left")
-        .join(refillable, "order_id", "left")
-        .select(F.col("customer_id").alias("c_customer"), F.col("order_id").alias("c_order"),
-                "cart_no", F.coalesce("bad", F.lit(False)).alias("bad"),
-                F.coalesce("filled", F.lit(False)).alias("filled"),
-                F.coalesce("refill", F.lit(False)).alias("refill")))
-    demand = _checkpoint(lines.select("order_id", *PAIR, "amount"))
-    partitions = int(ev.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    # Per customer: events decided, carts bought, and the refusal that closed it.
-    state = _checkpoint(buyers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("events"))
-                        .select("customer_id", "events", F.lit(0).alias("done"),
-                                F.lit(0).alias("bought"),
-                                F.lit(None).cast("string").alias("closed")))
-    decided = _checkpoint(ev.limit(0).select(
-        "seq", F.lit(None).cast("string").alias("order_id"),
-        F.lit(None).cast("string").alias("outcome")))
-    for _ in range(max_rounds):
-        live = state.where(F.col("closed").isNull() & (F.col("done") < F.col("events")))
-        if live.isEmpty():
-            return _purchase_outcomes(ev, buyers, cart_info, state, decided)
-        active = (buyers.join(live.select("customer_id", "events", "done", "bought"),
-                              "customer_id")
-                  .where(F.col("rank") == F.col("done") + 1)
-                  .join(cart_info, (F.col("customer_id") == F.col("c_customer"))
-                        & (F.col("cart_no") == F.col("bought") + 1), "left")
-                  .select("customer_id", "seq", "rank", "events", "bought",
-                          F.col("c_order").alias("cart"), "bad", "filled", "refill"))
-        # Rows are placed at 2 * seq; the carts later events may buy are placed
-        # at 2 * seq + 1, after the active event and before any later one.
-        open_rows = (active.where(F.col("cart").isNotNull() & ~F.col("bad") & F.col("filled"))
-                     .join(demand, F.col("cart") == F.col("order_id"))
-                     .select((F.col("seq") * 2).alias("seq"), *PAIR, "amount",
-                             F.lit("open").alias("role")))
-        bound_rows = (active.where(F.col("rank") < F.col("events"))
-                      .join(cart_info, (F.col("customer_id") == F.col("c_customer"))
-                            & (F.col("cart_no") >= F.col("bought") + 1))
-                      .join(demand, F.col("c_order") == F.col("order_id"))
-                      # Units taken and returned are bounds of their own: they must not cancel out.
-                      .groupBy((F.col("seq") * 2 + 1).alias("seq"), *PAIR, F.col("amount") > 0)
-                      .agg(F.sum("amount").alias("amount"))
-                      .select("seq", *PAIR, "amount", F.lit("bound").alias("role")))
-        ok_rows = (decided.where(F.col("outcome") == OK).join(demand, "order_id")
-                   .select((F.col("seq") * 2).alias("seq"), *PAIR, "amount",
-                           F.lit("ok").alias("role")))
-        verdicts = _decide(ok_rows.unionByName(open_rows).unionByName(bound_rows), pairs,
-                           width * 2)
-        verdicts = verdicts.select((F.col("seq") / 2).cast("bigint").alias("seq"), "verdict")
-        now = (active.join(verdicts, "seq", "left")
-               .select("customer_id", "seq", "cart", "refill",
-                       F.when(F.col("cart").isNull(), EMPTY_CART)
-                       .when(F.col("bad"), FAILED)
-                       .when(~F.col("filled"), OK)
-                       .when(F.col("verdict") == "refuse", NO_STOCK)
-                       .when(F.col("verdict") == "accept", OK).alias("outcome")))
-        # Both tables below are built from this round's decisions; they are
-        # cached once and each of the two is checkpointed.
-        now = now.where(F.col("outcome").isNotNull()).persist()
-        decided = _checkpoint(decided.unionByName(now.select(
-            "seq", F.when(F.col("outcome") != EMPTY_CART, F.col("cart")).alias("order_id"),
-            "outcome")).coalesce(partitions))
-        sticky = (F.col("outcome").isin(EMPTY_CART, FAILED)
-                  | ((F.col("outcome") == NO_STOCK) & ~F.col("refill")))
-        step = now.select("customer_id", F.col("outcome").alias("_o"), sticky.alias("_sticky"))
-        state = _checkpoint(
-            state.join(step, "customer_id", "left")
-            .select("customer_id", "events",
-                    (F.col("done") + F.when(F.col("_o").isNotNull(), 1).otherwise(0))
-                    .alias("done"),
-                    (F.col("bought") + F.when(F.col("_o") == OK, 1).otherwise(0))
-                    .alias("bought"),
-                    F.when(F.col("closed").isNotNull(), F.col("closed"))
-                    .when(F.col("_sticky"), F.col("_o"))
-                    .alias("closed")))
-        now.unpersist()
-    raise RuntimeError(f"purchases did not settle within {max_rounds} rounds")
-
-
-def _purchase_outcomes(ev: DataFrame, buyers: DataFrame, cart_info: DataFrame,
-                       state: DataFrame, decided: DataFrame) -> DataFrame:
-    """One outcome per event: decided ones, then the closing refusal for the rest."""
-    rest = (buyers.join(state, "customer_id").where(F.col("rank") > F.col("done"))
-            .join(cart_info, (F.col("customer_id") == F.col("c_customer"))
-                  & (F.col("cart_no") == F.col("bought") + 1), "left")
-            .select("seq", F.when(F.col("closed") != EMPTY_CART, F.col("c_order"))
-                    .alias("order_id"), F.col("closed").alias("outcome")))
-    settled = decided.unionByName(rest)
-    return (ev.join(settled, "seq", "left")
-            .select("seq", "ts", "customer_id",
-                    F.col("order_id").cast("string").alias("order_id"),
-                    F.coalesce("outcome", F.lit(EMPTY_CART)).alias("outcome")))
+    ev = events(commands, "purchase_cart")
+    settled = apply_in_sequence(ev, customers, orders, carts, _no_products(stocks), stocks)
+    return ev.join(settled.outcomes, "seq").select("seq", "ts", "customer_id", "order_id", "outcome")
 
 
 def purchased_tables(purchases: DataFrame, orders: DataFrame, carts: DataFrame,
@@ -505,6 +198,3 @@ def purchased_tables(purchases: DataFrame, orders: DataFrame, carts: DataFrame,
                           F.when(F.col("_bought_at").isNotNull(), "RECEIVED")
                           .otherwise(F.col("status")).alias("status")))
     return pairs, new_orders
-
-
-# --- cart changes in rounds (large inputs) ----------------------------------------

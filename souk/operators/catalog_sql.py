@@ -114,3 +114,46 @@ flags AS (
 SELECT t AS table_name, CAST(count(*) FILTER (WHERE gone) AS BIGINT) AS rows_removed,
        CAST(count(*) FILTER (WHERE NOT gone) AS BIGINT) AS rows_left
 FROM flags GROUP BY t"""
+
+
+PRICE_UPDATE_IMPACT = f"""
+WITH updated AS ({UPSERT_CATALOG_PRODUCTS}),
+prices AS (
+    SELECT product_id, p.price AS old_price, u.price AS new_price FROM products p FULL JOIN updated u USING (product_id)
+),
+amounts AS (
+    SELECT order_id, product_id, sum(amount) AS amount
+    FROM (SELECT DISTINCT * FROM shopping_carts WHERE amount IS NOT NULL) GROUP BY 1, 2
+),
+lines AS (
+    SELECT order_time, amount * old_price AS before, amount * new_price AS after
+    FROM amounts JOIN shop_orders USING (order_id) JOIN prices USING (product_id)
+    WHERE order_time IS NOT NULL AND status <> 'CANCELLED' AND order_id NOT IN (SELECT order_id FROM refunds)
+)
+SELECT CAST(year(order_time) AS INTEGER) AS year, CAST(month(order_time) AS INTEGER) AS month,
+       CAST(coalesce(sum(before), 0) AS DECIMAL(38,2)) AS revenue_before,
+       CAST(coalesce(sum(after), 0) AS DECIMAL(38,2)) AS revenue_after,
+       count(*) FILTER (WHERE before IS DISTINCT FROM after) AS changed_lines
+FROM lines GROUP BY 1, 2"""
+
+_MEAN_CENTS = "CAST(sign(s) * ((2 * CAST(abs(s) * 100 AS HUGEINT) + n) // (2 * n)) AS DECIMAL(38,0)) / 100"
+
+CATEGORY_PRICE_HISTORY = "WITH" + PRODUCT_LINES_CTE + _ACCEPTED_PRODUCTS + f""",
+fresh AS (
+    SELECT * FROM accepted WHERE product_id NOT IN (SELECT product_id FROM products)
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY upload_id, line_no) = 1
+),
+changes AS (
+    SELECT -1 AS upload_id, category_id, sum(price) AS s, count(*) AS n FROM products GROUP BY ALL
+    UNION ALL SELECT upload_id, category_id, sum(price), count(*) FROM fresh GROUP BY ALL
+),
+totals AS (
+    SELECT upload_id, category_id, sum(s) OVER w AS s, CAST(sum(n) OVER w AS HUGEINT) AS n
+    FROM changes WHERE category_id IS NOT NULL WINDOW w AS (PARTITION BY category_id ORDER BY upload_id)
+),
+means AS (SELECT upload_id, category_id, n, CAST({_MEAN_CENTS} AS DECIMAL(12,2)) AS mean FROM totals),
+runs AS (
+    SELECT upload_id, category_id, CAST(n AS BIGINT) AS products, mean AS avg_price,
+           lag(mean) OVER (PARTITION BY category_id ORDER BY upload_id) AS previous_avg_price FROM means
+)
+SELECT * FROM runs WHERE upload_id >= 0"""

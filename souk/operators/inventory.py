@@ -12,14 +12,10 @@ from pyspark.sql import functions as F
 
 from souk.functions.columns import FAILED, OK
 from souk.operators.commands import events
-from souk.operators.fold import none_if_nan, ordered_fold
-from souk.operators.scan import chunk_width, running_before
+from souk.operators.cart_tables import PAIR
+from souk.operators.fold import none_if_nan
+from souk.operators.storefront import change_stock_in_sequence
 from souk.plans.analytics import stock_pairs
-from souk.session import ensure_checkpoint_dir
-
-PAIR = ["product_id", "seller_id"]
-
-STOCK_SCHEMA = "seq bigint, product_id string, seller_id string, outcome string, stock_count int"
 
 
 def _stock_step(state, row):
@@ -33,101 +29,16 @@ def _stock_step(state, row):
                    "seller_id": row["seller_id"], "outcome": outcome, "stock_count": stock}
 
 
-def adjust_stock(commands: DataFrame, stocks: DataFrame, width: int | None = None,
-                 rounds: int = 6) -> DataFrame:
+def adjust_stock(commands: DataFrame, stocks: DataFrame) -> DataFrame:
     """Apply ``change_stock`` events; one row per event with the stock after it.
 
-    Events for a pair without a stock row fail without state. On small inputs
-    the others are folded per pair in ``seq`` order; on large ones (or with an
-    explicit chunk ``width``) they are first settled in parallel rounds (see
-    ``settle_in_rounds``) and only what is still open is folded.
-    """
-    ev = events(commands, "change_stock").select("seq", "product_id", "seller_id", "amount")
-    e = ev.join(stock_pairs(stocks), PAIR, "left")
-    no_row = e.where(F.col("stock").isNull()).select(
-        "seq", "product_id", "seller_id", F.lit(FAILED).alias("outcome"),
-        F.lit(None).cast("int").alias("stock_count"))
-    held = e.where(F.col("stock").isNotNull())
-    if width is None:
-        width = chunk_width(held, "seq")
-    if width == 0:
-        folded = ordered_fold(held, PAIR, "seq", _stock_step, STOCK_SCHEMA)
-    else:
-        folded = settle_in_rounds(held, width, rounds)
-    return folded.unionByName(no_row)
-
-
-def _bounds(df: DataFrame, width: int) -> DataFrame:
-    """Lower and upper bounds of each event's starting balance.
-
-    Accepted changes count fully; of the open ones, withdrawals lower the
-    lower bound and deposits raise the upper bound.
+    Events for a pair without a stock row fail without state.
     """
-    d = F.col("amount").cast("bigint")
-    df = (df.withColumn("_acc", F.when(F.col("state") == "ok", d).otherwise(0))
-          .withColumn("_neg", F.when((F.col("state") == "open") & (d < 0), d).otherwise(0))
-          .withColumn("_pos", F.when((F.col("state") == "open") & (d > 0), d).otherwise(0)))
-    df = running_before(df, PAIR, "seq", ["_acc", "_neg", "_pos"], "sum",
-                        ["_a", "_n", "_p"], width=width)
-    base = F.col("stock").cast("bigint") + F.col("_a")
-    return (df.withColumn("lower", base + F.col("_n")).withColumn("upper", base + F.col("_p"))
-            .drop("_acc", "_neg", "_pos", "_a", "_n", "_p"))
-
-
-def settle_in_rounds(held: DataFrame, width: int, rounds: int) -> DataFrame:
-    """Stock changes of pairs with a stock row, decided without a per-pair fold.
-
-    A change is applied when the balance before it plus the change is not
-    negative. Whatever the open changes turn out to be, the balance before an
-    event lies between a lower bound (open withdrawals applied, open deposits
-    refused) and an upper bound (the reverse), so an event whose change fits
-    even the lower bound is applied and one that fits not even the upper bound
-    is refused. Each round decides events in parallel with chunked running
-    sums per pair, and the earliest open event of every pair is always
-    decided. After ``rounds`` rounds, each pair's events from its first open
-    one on are folded in ``seq`` order from the balance the decided prefix
-    leaves.
-    """
-    state = F.when(F.col("amount").isNull(), "refused").otherwise("open")
-    df = _checkpoint(held.withColumn("state", state))
-    for _ in range(rounds):
-        if df.where(F.col("state") == "open").isEmpty():
-            break
-        b = _bounds(df, width)
-        d = F.col("amount").cast("bigint")
-        decided = (F.when(F.col("state") != "open", F.col("state"))
-                   .when(F.col("lower") + d >= 0, "ok")
-                   .when(F.col("upper") + d < 0, "refused").otherwise("open"))
-        df = _checkpoint(b.withColumn("state", decided).drop("lower", "upper"))
-    first_open = (df.where(F.col("state") == "open").groupBy(*PAIR)
-                  .agg(F.min("seq").alias("_first")))
-    df = df.join(first_open, PAIR, "left")
-    settled = df.where(F.col("_first").isNull() | (F.col("seq") < F.col("_first")))
-    tail = df.where(F.col("seq") >= F.col("_first"))
-    # Balance each pair's tail starts from: its stock plus the applied prefix.
-    start = (settled.where(F.col("state") == "ok").join(first_open, PAIR)
-             .groupBy(*PAIR).agg(F.sum("amount").alias("_gain")))
-    tail = (tail.join(start, PAIR, "left")
-            .withColumn("stock", (F.col("stock") + F.coalesce("_gain", F.lit(0))).cast("int"))
-            .select("seq", "product_id", "seller_id", "amount", "stock"))
-    folded_tail = ordered_fold(tail, PAIR, "seq", _stock_step, STOCK_SCHEMA)
-    applied = F.when(F.col("state") == "ok", F.col("amount").cast("bigint")).otherwise(0)
-    prefix = running_before(settled.withColumn("_d", applied), PAIR, "seq", "_d", "sum",
-                            "_after", width=width, inclusive=True)
-    settled_out = prefix.select(
-        "seq", "product_id", "seller_id",
-        F.when(F.col("state") == "ok", OK).otherwise(FAILED).alias("outcome"),
-        (F.col("stock") + F.col("_after")).cast("int").alias("stock_count"))
-    return settled_out.unionByName(folded_tail)
-
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    ev = events(commands, "change_stock").select("seq", *PAIR, "amount")
+    steps = change_stock_in_sequence(ev, stocks)
+    return ev.select("seq", *PAIR).join(steps, "seq", "left").select(
+        "seq", *PAIR, F.when(F.col("short") | F.col("short").isNull(), FAILED).otherwise(OK).alias("outcome"),
+        F.col("balance").cast("int").alias("stock_count"))
 
 
 def final_stocks(stocks: DataFrame, outcomes: DataFrame) -> DataFrame:

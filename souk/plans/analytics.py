@@ -332,3 +332,32 @@ def customer_cohort_retention(t: Tables) -> DataFrame:
         .select((F.floor(F.col("first") / 12)).cast("int").alias("cohort_year"),
                 (F.col("first") % 12 + 1).cast("int").alias("cohort_month"),
                 "customers", "returned", "orders"))
+
+
+# --- stock planning and price changes ---------------------------------------------
+
+def stock_cover(t: Tables, days: int = 28) -> DataFrame:
+    """How many days each pair's stock lasts at the rate of sale of the last ``days`` days of orders."""
+    latest = t.shop_orders.agg(F.max("order_time")).first()[0]
+    recent = t.shop_orders.where((F.col("order_time") > F.lit(latest) - F.expr(f"interval {days} days"))
+                                 & (F.col("status") != "CANCELLED"))
+    sold = summed_lines(t.shopping_carts, recent).groupBy("product_id", "seller_id").agg(F.sum("amount").alias("sold"))
+    units = F.coalesce("sold", F.lit(0))
+    held = F.greatest("stock", F.lit(0))
+    return (stock_pairs(t.stocks).join(sold, ["product_id", "seller_id"], "left")
+            .select("product_id", "seller_id", "stock", units.cast("bigint").alias("units_sold"),
+                    F.when(units > 0, F.lit(days) * held / units).cast("double").alias("days_left")))
+
+
+def price_update_impact(t: Tables, updated: DataFrame) -> DataFrame:
+    """Monthly net revenue under the prices of ``products`` and of ``updated``, and how many lines differ."""
+    prices = t.products.select("product_id", F.col("price").alias("old_price")).join(
+        updated.select("product_id", F.col("price").alias("new_price")), "product_id", "full")
+    orders = without_refunded(t.shop_orders.where(F.col("order_time").isNotNull() & (F.col("status") != "CANCELLED")), t.refunds)
+    total = lambda price: (F.col("amount").cast("decimal(20,0)") * F.col(price)).cast(MONEY)
+    lines = (cart_line_amounts(t.shopping_carts).join(orders.select("order_id", "order_time"), "order_id").join(prices, "product_id")
+             .select("order_time", total("old_price").alias("before"), total("new_price").alias("after")))
+    revenue = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast(MONEY)
+    return lines.groupBy(F.year("order_time").cast("int").alias("year"), F.month("order_time").cast("int").alias("month")).agg(
+        revenue("before").alias("revenue_before"), revenue("after").alias("revenue_after"),
+        F.count_if(~F.col("before").eqNullSafe(F.col("after"))).alias("changed_lines"))

@@ -166,3 +166,19 @@ SELECT CAST(first // 12 AS INTEGER) AS cohort_year, CAST(first % 12 + 1 AS INTEG
        CAST(count(*) FILTER (WHERE last > first) AS BIGINT) AS returned,
        CAST(sum(n) AS BIGINT) AS orders
 FROM p GROUP BY first"""
+
+
+STOCK_COVER = """
+WITH recent AS (
+    SELECT order_id FROM shop_orders
+    WHERE order_time > (SELECT max(order_time) FROM shop_orders) - INTERVAL 28 DAY AND status <> 'CANCELLED'
+),
+sold AS (
+    SELECT product_id, seller_id, sum(amount) AS units
+    FROM (SELECT DISTINCT order_id, product_id, seller_id, amount FROM shopping_carts)
+    WHERE order_id IN (SELECT order_id FROM recent) GROUP BY 1, 2
+),
+pairs AS (SELECT product_id, seller_id, min(stock_count) AS stock FROM stocks GROUP BY 1, 2)
+SELECT product_id, seller_id, stock, CAST(coalesce(units, 0) AS BIGINT) AS units_sold,
+       CASE WHEN units > 0 THEN CAST(28 * greatest(stock, 0) AS DOUBLE) / units END AS days_left
+FROM pairs LEFT JOIN sold USING (product_id, seller_id)"""

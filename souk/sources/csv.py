@@ -1,10 +1,11 @@
 """Typed loading of headed, comma-separated catalogue files (CRLF or LF lines).
 
-``load_csv`` reads files with the table's schema, keeps lines that do not
-parse in a corrupt-record column, and then applies the table's column rules
-(``souk.operators.integrity.ROW_RULES``) plus its not-null columns, since the
-CSV reader itself enforces neither. It returns the accepted typed rows and
-the rejected lines with their reasons.
+Values may be quoted; within quotes commas, doubled quotes, backslashes and line
+breaks belong to the value. An empty field is null, a quoted empty one is empty text.
+
+``read_csv`` gives the lines that fit the table's columns and sets the others
+aside. ``load_csv`` also applies the table's column rules
+(``souk.operators.integrity.ROW_RULES``) plus its not-null columns.
 """
 
 from __future__ import annotations
@@ -19,34 +20,48 @@ from souk.sources.uploads import MONEY
 
 CORRUPT = "_corrupt_record"
 
+# A value may span lines, so a file is read by one task; large tables come as many files.
+CSV_FORMAT = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+              "ignoreTrailingWhiteSpace": "false"}
+# Stands for an empty field while reading, since Spark would take quoted empty text for null as well.
+_NO_VALUE = "\ue000no value\ue000"
+
+_PATTERNS = {T.DecimalType: MONEY, T.LongType: r"^[+-]?[0-9]+\z", T.IntegerType: r"^[+-]?[0-9]+\z"}
 
-def load_csv(spark: SparkSession, table: str, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read ``path`` as rows of ``table``; returns ``(rows, rejects)``.
 
-    ``rejects`` has the raw line (when it did not parse) or the parsed values
-    as text, and ``reasons``: ``unparsable`` or the broken rule names.
+def read_csv(spark: SparkSession, table: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read ``path`` as rows of ``table``; returns ``(rows, misfits)``.
+
+    ``misfits`` has the whole ``line`` of every row with a wrong number of fields, text in a
+    number's place, or a number that its column can't hold exactly.
     """
     schema = SCHEMAS[table]
-    # Decimals are read as text: the reader would round digits that do not fit.
-    decimals = [f for f in schema.fields if isinstance(f.dataType, T.DecimalType)]
-    read_schema = T.StructType([
-        *[T.StructField(f.name, T.StringType()) if f in decimals else f for f in schema.fields], T.StructField(CORRUPT, T.StringType(), True)])
-    raw = (spark.read.schema(read_schema)
-           .option("header", True).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT)
-           .option("enforceSchema", False)
-           .csv(path))
-    odd = F.lit(False)
-    for f in decimals:
-        odd = odd | F.coalesce(~F.trim(f.name).rlike(MONEY) | F.trim(f.name).try_cast(f.dataType).isNull(), F.lit(False))
-    raw = raw.withColumn(CORRUPT, F.when(odd, F.coalesce(CORRUPT, F.concat_ws(",", *schema.names))).otherwise(F.col(CORRUPT)))
-    raw = raw.withColumns({f.name: F.trim(f.name).try_cast(f.dataType) for f in decimals})
-    checked = check_rows(raw, table_rules(table)).withColumn(
-        "violations", F.when(F.col(CORRUPT).isNotNull(), F.array(F.lit("unparsable")))
-        .otherwise(F.col("violations")))
-    columns = [f.name for f in schema.fields]
-    rows = checked.where(F.size("violations") == 0).select(*columns)
-    rejects = checked.where(F.size("violations") > 0).select(
-        F.coalesce(F.col(CORRUPT), F.concat_ws(",", *[F.col(c).cast("string") for c in columns]))
-        .alias("line"), F.col("violations").alias("reasons"))
-    return rows, rejects
+    text = T.StructType([T.StructField(name, T.StringType()) for name in [*schema.names, CORRUPT]])
+    raw = (spark.read.schema(text).options(**CSV_FORMAT, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT,
+                                           enforceSchema="false", nullValue=_NO_VALUE).csv(path))
+    fits = F.col(CORRUPT).isNull()
+    columns = []
+    for f in schema.fields:
+        value = F.col(f.name)
+        if pattern := _PATTERNS.get(type(f.dataType)):
+            value = F.trim(f.name).try_cast(f.dataType)
+            fits = fits & (F.col(f.name).isNull() | (F.trim(f.name).rlike(pattern) & value.isNotNull()))
+        columns.append(value.alias(f.name))
+    marked = raw.withColumn("fits", fits)
+    line = F.coalesce(CORRUPT, F.to_csv(F.struct(*schema.names), {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                                                                  "ignoreTrailingWhiteSpace": "false"}))
+    return marked.where("fits").select(*columns), marked.where("not fits").select(line.alias("line"))
+
+
+def load_csv(spark: SparkSession, table: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read ``path`` as rows of ``table`` that keep its rules; returns ``(rows, rejects)``.
+
+    ``rejects`` has the ``line`` and its ``reasons``: ``unparsable`` or the broken rule names.
+    """
+    typed, misfits = read_csv(spark, table, path)
+    checked = check_rows(typed, table_rules(table))
+    columns = SCHEMAS[table].names
+    broken = checked.where(F.size("violations") > 0).select(
+        F.to_csv(F.struct(*columns)).alias("line"), F.col("violations").alias("reasons"))
+    return checked.where(F.size("violations") == 0).select(*columns), broken.unionByName(
+        misfits.withColumn("reasons", F.array(F.lit("unparsable"))))

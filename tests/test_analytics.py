@@ -29,6 +29,7 @@ CASES = [
     ("list_plans", analytics.list_plans, analytics_sql.LIST_PLANS),
     ("seller_subscriptions", analytics.seller_subscriptions, analytics_sql.SELLER_SUBSCRIPTIONS),
     ("open_carts", analytics.open_carts, analytics_sql.OPEN_CARTS),
+    ("stock_cover", analytics.stock_cover, analytics_sql.STOCK_COVER),
     ("cart_weights", analytics.cart_weights, analytics_sql.CART_WEIGHTS),
     ("oversold_cart_lines", analytics.oversold_cart_lines, analytics_sql.OVERSOLD_CART_LINES),
     ("category_monthly_revenue", analytics.category_monthly_revenue,

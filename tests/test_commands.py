@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from souk.operators import carts, commands, commands_sql, inventory, sellers
+from souk.operators import carts, commands, commands_sql, inventory, sellers, storefront
 from souk.sources.tables import Tables
 from tests import models
 from tests.conftest import data_dir
@@ -103,10 +103,11 @@ def test_admit_sessions_in_sequence_chunks(spark, which, width):
 
 
 @pytest.mark.parametrize("which", list(ROOTS))
-@pytest.mark.parametrize("width,rounds", [(1000, 0), (1000, 2), (37_000, 6)])
-def test_adjust_stock_in_rounds(spark, which, width, rounds):
+@pytest.mark.parametrize("part_rows", [1, 3])
+def test_adjust_stock_in_parts(spark, which, part_rows, monkeypatch):
+    monkeypatch.setattr(storefront, "PART_ROWS", part_rows)
     t = Tables.read(spark, ROOTS[which]())
-    got = inventory.adjust_stock(t.commands, t.stocks, width=width, rounds=rounds)
+    got = inventory.adjust_stock(t.commands, t.stocks)
     _assert_equal(_rows(got), models.adjust_stock(store(which)))
 
 

@@ -4,7 +4,7 @@ import os
 import tempfile
 
 from souk.operators import integrity
-from souk.sources.csv import load_csv
+from souk.sources.csv import load_csv, read_csv
 from souk.sources.tables import SCHEMAS, Tables
 from tests.conftest import data_dir
 
@@ -54,3 +54,20 @@ def test_insert_checked_is_all_or_nothing(spark):
         ("category_id_reference",), ("key_exists",)]
     table, _ = integrity.insert_checked(t, "products", bad, atomic=False)
     assert table.count() == stored + 1
+
+
+def test_csv_values_survive_and_misfits_are_set_aside(spark):
+    path = _write('product_id,name,category_id,weight,price\n'
+                  'p1," a, ""b"" \\ \r\nc ",,0.10,-5\n'
+                  'p2,"",7,,1234567890.12\n'
+                  'p3,,7,,1\n'
+                  'p4,"x,\ny",7,,1.234\n'
+                  'p5,few,7\n'
+                  'p6,many,7,1,1,1\n'
+                  'p7,word,seven,1,1\n'
+                  'p8,large,7,12345678901.00,1\n')
+    rows, misfits = read_csv(spark, "products", path)
+    assert [(r.product_id, r.name, r.category_id, r.weight and str(r.weight), str(r.price)) for r in rows.orderBy("product_id").collect()] == [
+        ("p1", ' a, "b" \\ \r\nc ', None, "0.10", "-5.00"), ("p2", "", 7, None, "1234567890.12"), ("p3", None, 7, None, "1.00")]
+    assert sorted(r.line for r in misfits.collect()) == [
+        'p4,"x,\ny",7,,1.234', "p5,few,7", "p6,many,7,1,1,1", "p7,word,seven,1,1", "p8,large,7,12345678901.00,1"]

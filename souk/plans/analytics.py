@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.columns import seconds_between
-from souk.plans.sales import (MONEY, net_lines, order_lines, order_values,
+from souk.plans.sales import (MONEY, cart_line_amounts, net_lines, order_lines, order_values,
                               refunded_for, without_refunded)
 from souk.sources.tables import Tables
 

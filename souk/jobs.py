@@ -276,10 +276,7 @@ def cascade_rekey_store(spark: SparkSession, path: str, mappings: dict[str, Data
     mappings = {name: keep(mapping, f"_{name}_ids") for name, mapping in (mappings or integrity.shifted_keys(t)).items()}
     for name, mapping in mappings.items():
         integrity.refuse_clashes(t, name, mapping)
-    changed = {name: keep(df, f"_{name}") for name, df in integrity.cascade_rekey_store(t, mappings).items()}
-    for name, df in changed.items():
-        keep(df.select(*t.table(name).columns), name)
-    return integrity.rekeyed_columns(changed)
+    return integrity.write_rekeyed(t, integrity.cascade_rekey_store(t, mappings), keep)
 
 
 # --- catalogue uploads and summaries ----------------------------------------

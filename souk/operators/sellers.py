@@ -111,9 +111,8 @@ def admit_sessions(commands: DataFrame, sellers: DataFrame, plans: DataFrame,
     """Apply sign-ins, sign-outs and quits; one row per event with the count after.
 
     Events of unknown sellers are settled without state. Those of known
-    sellers are folded per seller in ``seq`` order; on large inputs each
-    seller's events are split into sequence chunks of ``width`` (see
-    ``sessions_by_chunks``) so a seller with most of the events is still
+    sellers are split into sequence chunks of ``width`` (see
+    ``sessions_by_chunks``), so a seller with most of the events is still
     processed in parallel.
     """
     ev = events(commands, "sign_in", "sign_out", "quit").select(
@@ -129,13 +128,7 @@ def admit_sessions(commands: DataFrame, sellers: DataFrame, plans: DataFrame,
         F.when(F.col("command") == "sign_in", SIGNIN_FAILED).otherwise(FAILED).alias("outcome"),
         F.lit(None).cast("int").alias("session_count"))
     known = known.select("seller_id", "seq", "command", "credentials_ok", "init_count", "cap")
-    if width is None:
-        width = chunk_width(known, "seq")
-    if width == 0:
-        folded = ordered_fold(known, ["seller_id"], "seq", _session_step, SESSION_SCHEMA)
-    else:
-        folded = sessions_by_chunks(known, width)
-    return folded.unionByName(unknown)
+    return sessions_by_chunks(known, width or chunk_width(known, "seq")).unionByName(unknown)
 
 
 def _table_step(state, row):

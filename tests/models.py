@@ -285,3 +285,36 @@ def storefront(st: Store):
                     orders[order] = (orders[order][0], "SHIPPED")
         outcomes[seq] = outcome
     return outcomes, moves, stock, lines, orders
+
+
+def seller_commands(st: Store):
+    """All kinds of seller commands of the log, applied one at a time; outcomes by ``seq`` and the final sellers."""
+    sellers, outcomes = dict(st.sellers), {}
+    for seq, _, command, seller, _, _, plan, *_, credentials in st.events(
+            "sign_up", "subscribe", "sign_in", "sign_out", "quit", "show_subscription"):
+        count, current = sellers.get(seller, (None, None))
+        cap = st.plans.get(current)
+        outcome = "FAILED"
+        if seller is None or command in ("sign_up", "subscribe") and plan is None or command == "sign_in" and credentials is None:
+            pass
+        elif command == "sign_up":
+            if seller not in sellers and len(seller) <= 36 and plan in st.plans:
+                sellers[seller], outcome = (0, plan), "OK"
+        elif command == "sign_in":
+            if seller not in sellers or not credentials:
+                outcome = "SIGNIN_FAILED"
+            elif cap is not None:
+                outcome = "OK" if count < cap else "SESSIONS_FULL"
+                sellers[seller] = (count + (outcome == "OK"), current)
+        elif seller not in sellers:
+            pass
+        elif command == "subscribe":
+            if plan in st.plans:
+                outcome = "OK" if st.plans[plan] >= (cap or 0) else "PLAN_DOWNGRADE"
+                sellers[seller] = (count, plan if outcome == "OK" else current)
+        elif command == "show_subscription":
+            outcome = "OK" if current in st.plans else "FAILED"
+        elif count != 0:
+            sellers[seller], outcome = (count - 1, current), "OK"
+        outcomes[seq] = outcome
+    return outcomes, sellers

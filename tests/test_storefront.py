@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from souk.operators import storefront
-from souk.operators.replay import replay_command_log, stock_ledger
+from souk.operators.commands import command_log_intake
+from souk.operators.replay import replay_command_log, replay_sellers, stock_ledger
 from souk.sources.store import write_table
 from souk.sources.tables import Tables
 from tests import models
@@ -100,3 +101,18 @@ def test_whole_log(spark, tmp_path):
 
 def test_odd_tables(spark, tmp_path):
     check(spark, os.path.join(os.path.dirname(data_dir("sf0.01")), "odd"), str(tmp_path))
+
+
+@pytest.mark.parametrize("name, part_rows", [("sf0.01", 100_000), ("sf0.01", 40), ("odd", 40)])
+def test_seller_commands(spark, tmp_path, monkeypatch, name, part_rows):
+    monkeypatch.setattr(storefront, "PART_ROWS", part_rows)
+    root = os.path.join(os.path.dirname(data_dir("sf0.01")), name)
+    t = Tables.read(spark, root)
+    log = command_log_intake(t.commands).where("valid")
+    outcomes, touched = replay_sellers(log, t.sellers, t.plans, lambda df, name: write_table(df, str(tmp_path), name))
+    want, sellers = models.seller_commands(models.Store(root))
+    got = {r.seq: r.outcome for r in outcomes.collect()}
+    assert {seq: got.get(seq, "FAILED") for seq in want} == want
+    final = {r.seller_id: (r.session_count, r.plan_id) for r in touched.collect()}
+    assert final and {s: sellers[s] for s in final} == final
+    assert {s: row for s, row in sellers.items() if s not in final}.items() <= models.Store(root).sellers.items()

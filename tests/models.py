@@ -19,7 +19,7 @@ class Store:
 
     def __init__(self, root: str):
         con = duck(root)
-        q = lambda sql: con.execute(sql).fetchall()
+        q = lambda sql: con.execute(sql).fetchall()
         self.commands = {}
         for row in q("SELECT seq, ts, command, seller_id, customer_id, product_id, plan_id, "
                      "amount, order_ids, credentials_ok FROM commands ORDER BY seq"):

@@ -90,7 +90,7 @@ def test_price_summary_goes_on_from_the_last_run(spark, tmp_path):
     uploads = spark.read.parquet(f"{root}/catalog_uploads.parquet")
     middle = uploads.approxQuantile("upload_id", [0.5], 0.0)[0]
     uploads.where(uploads.upload_id <= middle).write.parquet(str(early / "catalog_uploads.parquet"))
-    rows = lambda df: sorted(map(tuple, df.collect()))
+    rows = lambda df: sorted(map(tuple, df.collect()))
     first = rows(jobs.category_price_history(spark, str(early), location))
     second = rows(jobs.category_price_history(spark, root, location))
     assert 0 < len(first) < len(second) and first == [r for r in second if r[0] <= middle]

@@ -102,7 +102,7 @@ def test_purchases_equal_serial_model(spark, carts, buyers, stock):
     customers = [(f"c{i}", "n", "s", "a", "QA", "F") for i in range(3)]
     rows = [(i + 1, T0, "purchase_cart", None, f"c{b}", None, None, None, None, None)
             for i, b in enumerate(buyers)]
-    df = lambda name, data: spark.createDataFrame(data, SCHEMAS[name])
+    df = lambda name, data: spark.createDataFrame(data, SCHEMAS[name])
     got = {r.seq: (r.outcome, r.order_id) for r in K.purchase_carts(
         _commands(spark, rows), df("customers", customers), df("shop_orders", orders),
         df("shopping_carts", lines), df("stocks", stock_rows)).collect()}

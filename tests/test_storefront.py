@@ -40,7 +40,7 @@ def made_up_shops(folder, shops=60, commands=50, seed=5):
     rows = {name: [] for name in SCHEMAS}
     log = []
     for shop in range(shops):
-        name = lambda kind, n: f"{kind}{n}-{shop}"
+        name = lambda kind, n: f"{kind}{n}-{shop}"
         products, sellers, customers = ([name(kind, i) for i in range(n)] for kind, n in (("p", 4), ("s", 2), ("c", 3)))
         rows["products"] += [(p, p, 1, rng.choice([None, *map(Decimal, ("0.50", "1.25", "4.00"))]), Decimal(1)) for p in products]
         rows["customers"] += [(c, c, c, "a", "NY", "F") for c in customers]

@@ -59,7 +59,7 @@ def _set(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-ROOT = lambda: data_dir("sf0.01")
+ROOT = lambda: data_dir("sf0.01")
 
 
 def test_stream_avg_prices(spark):
@@ -68,7 +68,7 @@ def test_stream_avg_prices(spark):
     assert _set(got) == _set(summaries.category_avg_prices(t.products))
 
 
-ODD = lambda: os.path.join(os.path.dirname(data_dir("sf0.01")), "odd")
+ODD = lambda: os.path.join(os.path.dirname(data_dir("sf0.01")), "odd")
 
 
 def test_stream_sessions(spark):

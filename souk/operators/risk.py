@@ -5,7 +5,8 @@ value and shape, catalogue attributes, timing, the customer's earlier
 orders and refunds), a Spark ML logistic regression is fitted on the orders
 before a time cut-off and every placed order is scored. Training and scoring
 are distributed; nothing is collected to the driver but the fitted
-coefficients.
+coefficients. The features are stored first: fitting reads them many times, and
+their joins and windows would otherwise run again for each step.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from souk.functions.columns import KNOWN_STATUSES
 from souk.plans.analytics import distinct_cart_rows
+from souk.session import fresh_location
+from souk.sources.store import write_table
 from souk.sources.tables import Tables
 
 NUMERIC_FEATURES = ("log_value", "units", "lines", "categories", "sellers", "max_price",
@@ -107,6 +110,7 @@ def fit_and_score(features: DataFrame, train_share: float = 0.8,
     Returns the scored orders, the model and the area under the ROC curve on
     the held-out later orders (None when they hold a single class).
     """
+    features = write_table(features, fresh_location(features.sparkSession, "refund_risk"), "order_features")
     cut = time_cutoff(features, train_share)
     t_col = F.unix_micros(F.col("order_time").cast("timestamp")).cast("double")
     flagged = features.withColumn("in_training", t_col <= F.lit(cut))

@@ -61,3 +61,9 @@ def test_scores_every_placed_order_and_is_calibrated(spark):
     model_loss = sum(loss(r.refund_score, r.refunded) for r in held) / len(held)
     base_loss = sum(loss(base, r.refunded) for r in held) / len(held)
     assert model_loss <= base_loss * 1.05
+
+
+def test_fitting_reads_stored_features(spark):
+    scored, _, _ = risk.fit_and_score(risk.order_features(_planted(spark, 300)))
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan

@@ -6,7 +6,7 @@ All rows here are made up for the tests.
 import datetime as dt
 from decimal import Decimal as D
 
-from souk.plans import sales
+from souk.plans import analytics, sales
 from souk.sources.tables import SCHEMAS, Tables
 
 T0 = dt.datetime(2025, 1, 6, 10, 0)  # a Monday
@@ -130,3 +130,12 @@ def test_order_lines_count_identical_rows_once_and_skip_null_amounts(spark):
                 ("open", "p", "s", 1)])
     rows = [(r.order_id, r.amount, r.line_total) for r in sales.order_lines(t).collect()]
     assert rows == [("o", 3, D("7.50"))]
+
+
+def test_basket_pairs_of_rarer_products_are_found(spark):
+    # The four most frequent products are never bought together; the best pair is of rarer ones.
+    baskets = [[f"often{i % 4}"] for i in range(20)] + [["b", "a"], ["a", "b", "often0"], ["b", "c"]]
+    t = tables(spark, [product(p, "1.00") for p in ["a", "b", "c", *(f"often{i}" for i in range(4))]],
+               [order(f"o{i}", "A") for i in range(len(baskets))],
+               [(f"o{i}", p, "s", 1) for i, basket in enumerate(baskets) for p in basket])
+    assert [tuple(r) for r in analytics.product_basket_pairs(t, 1).collect()] == [("a", "b", 2)]

@@ -3,7 +3,8 @@
 import datetime as dt
 from decimal import Decimal as D
 
-from souk.operators import carts, inventory, sellers
+from souk.operators import carts, inventory, sellers, storefront
+from souk.sources.store import write_table
 from souk.sources.tables import SCHEMAS, Tables
 
 T0 = dt.datetime(2025, 3, 1)
@@ -199,3 +200,19 @@ def test_a_line_without_seller_shrinks(spark):
                commands=[cmd(1, "change_cart", customer="A", product="P", amount=-1)])
     got = carts.change_carts(t.commands, t.customers, t.shop_orders, t.shopping_carts, t.products, t.stocks)
     assert [r.amount for r in got.where("kind = 'line'").collect()] == [2]
+
+
+def test_stock_is_not_walked_where_no_command_moves_it(spark, tmp_path):
+    t = tables(spark, customers=[("c", "n", "s", "a", "QA", "F")], products=[("p", "w", 1, D("1.00"), D("1.00"))],
+               stocks=[("p", "s", 2)],
+               commands=[cmd(i, "change_cart", customer="c", product="p", seller="s", amount=a) for i, a in enumerate([2, 3], 1)])
+    kept = {}
+
+    def keep(df, name):
+        kept[name] = write_table(df, str(tmp_path), name)
+        return kept[name]
+
+    settled = storefront.apply_in_sequence(t.commands, t.customers, t.shop_orders, t.shopping_carts, t.products, t.stocks, keep)
+    assert outcomes(settled.outcomes) == ["OK", "NO_STOCK"]
+    assert [tuple(r) for r in settled.stocks.collect()] == [("p", "s", 2)]
+    assert kept["stock_steps_0"].where("seq is not null").count() == 0

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from souk.functions.columns import KNOWN_STATUSES
 from souk.plans.analytics import distinct_cart_rows
 from souk.session import fresh_location
-from souk.sources.store import write_table
+from souk.sources.store import table_location, write_table
 from souk.sources.tables import Tables
 
 NUMERIC_FEATURES = ("log_value", "units", "lines", "categories", "sellers", "max_price",
@@ -34,15 +34,19 @@ CATEGORICAL_FEATURES = ("gender_key", "status_key", "weekday")
 def order_features(t: Tables) -> DataFrame:
     """One row per placed order with its features and ``label`` (refunded or not)."""
     orders = t.shop_orders.where(F.col("order_time").isNotNull())
-    lines = (distinct_cart_rows(t.shopping_carts.where(F.col("amount").isNotNull()))
+    # Lines are sent by product and then by order, unaggregated: nearly every line differs, so
+    # hash tables of them before a shuffle only fill memory and spill.
+    carts = t.shopping_carts.where(F.col("amount").isNotNull()).repartition("product_id")
+    lines = (distinct_cart_rows(carts)
              .join(t.products.select("product_id", "price", "weight", "category_id"),
-                   "product_id", "left"))
-    basket = lines.groupBy("order_id").agg(
+                   "product_id", "left")
+             .select("order_id", "seller_id", "amount", "price", "weight", "category_id"))
+    basket = lines.repartition("order_id").groupBy("order_id").agg(
         F.sum(F.col("amount") * F.col("price")).cast("double").alias("value"),
         F.sum("amount").cast("double").alias("units"),
         F.count(F.lit(1)).cast("double").alias("lines"),
-        F.countDistinct("category_id").cast("double").alias("categories"),
-        F.countDistinct("seller_id").cast("double").alias("sellers"),
+        F.size(F.collect_set("category_id")).cast("double").alias("categories"),
+        F.size(F.collect_set("seller_id")).cast("double").alias("sellers"),
         F.max("price").cast("double").alias("max_price"),
         F.avg(F.col("seller_id").isNull().cast("double")).alias("no_seller_share"),
         F.avg(F.col("weight").cast("double")).alias("mean_weight"),
@@ -110,11 +114,15 @@ def fit_and_score(features: DataFrame, train_share: float = 0.8,
     Returns the scored orders, the model and the area under the ROC curve on
     the held-out later orders (None when they hold a single class).
     """
-    features = write_table(features, fresh_location(features.sparkSession, "refund_risk"), "order_features")
+    location = fresh_location(features.sparkSession, "refund_risk")
+    features = write_table(features, location, "order_features")
     cut = time_cutoff(features, train_share)
     t_col = F.unix_micros(F.col("order_time").cast("timestamp")).cast("double")
     flagged = features.withColumn("in_training", t_col <= F.lit(cut))
-    model = refund_model(reg_param).fit(flagged.where("in_training"))
+    # A model just fitted holds its training summary and with it the session, which can't be
+    # sent to tasks once the session has observed a table. The stored model has no summary.
+    refund_model(reg_param).fit(flagged.where("in_training")).save(table_location(location, "model"))
+    model = PipelineModel.load(table_location(location, "model"))
     scored = model.transform(flagged).withColumn(
         "refund_score", vector_to_array(F.col("probability"))[1])
     held_out = scored.where(~F.col("in_training"))

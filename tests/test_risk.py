@@ -5,6 +5,9 @@ import math
 import random
 from decimal import Decimal
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from souk.operators import risk
 from souk.sources.tables import SCHEMAS, Tables
 from tests.conftest import data_dir
@@ -67,3 +70,15 @@ def test_fitting_reads_stored_features(spark):
     scored, _, _ = risk.fit_and_score(risk.order_features(_planted(spark, 300)))
     plan = scored._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "Window" not in plan
+
+
+def test_scores_in_a_session_that_has_observed_a_table(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    scored, _, auc = risk.fit_and_score(risk.order_features(_planted(spark, 300)))
+    assert seen.get == {"rows": 3} and auc is not None and scored.count() == 300
+
+
+def test_lines_are_not_aggregated_before_their_shuffles(spark):
+    plan = risk.order_features(_planted(spark, 10))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan

@@ -95,6 +95,21 @@ def test_many_small_shops(spark, tmp_path, monkeypatch, part_rows):
     check(spark, made_up_shops(tmp_path), str(tmp_path / "out"))
 
 
+def test_later_passes_walk_only_what_is_open(spark, tmp_path):
+    tables = Tables.read(spark, made_up_shops(tmp_path, 30, 20))
+    passes = []
+
+    def keep(df, name):
+        stored = write_table(df, str(tmp_path / "out"), name)
+        if name.startswith(("cart_steps", "stock_steps")) and name.split("_")[-1].isdigit():
+            passes.append((name, stored.count()))
+        return stored
+    replay_command_log(tables, keep)
+    rows = dict(passes)
+    last = len(passes) // 2 - 1
+    assert last > 1 and rows[f"cart_steps_{last}"] < rows["cart_steps_0"] / 4 and rows[f"stock_steps_{last}"] < rows["stock_steps_0"] / 4
+
+
 def test_whole_log(spark, tmp_path):
     check(spark, data_dir("sf0.01"), str(tmp_path))
 

@@ -9,7 +9,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from souk.functions.columns import packed_id, unpack_id, unpacked_id
 from souk.operators import storefront
 from souk.operators.commands import command_log_intake
 from souk.operators.replay import replay_command_log, replay_sellers, stock_ledger
@@ -131,3 +133,52 @@ def test_seller_commands(spark, tmp_path, monkeypatch, name, part_rows):
     final = {r.seller_id: (r.session_count, r.plan_id) for r in touched.collect()}
     assert final and {s: sellers[s] for s in final} == final
     assert {s: row for s, row in sellers.items() if s not in final}.items() <= models.Store(root).sellers.items()
+
+
+def test_ids_are_sent_packed_and_come_back_whole(spark, tmp_path):
+    # Made-up ids.
+    customer, product, seller = (f"{n}a0c1e57-00ff-4d00-bebd-2a4e51d3ba6{n}" for n in range(3))
+    table = lambda rows, schema: spark.createDataFrame(rows, schema)
+    log = table([(1, None, "change_cart", seller, customer, product, None, 2, None, None),
+                 (2, None, "purchase_cart", None, customer, None, None, None, None, None)],
+                "seq long, ts timestamp_ntz, command string, seller_id string, customer_id string, product_id string, plan_id long, "
+                "amount int, order_ids array<string>, credentials_ok boolean")
+    stored = {}
+
+    def keep(df, name):
+        stored[name] = write_table(df, str(tmp_path), name)
+        return stored[name]
+    settled = storefront.apply_in_sequence(
+        log, table([(customer,)], "customer_id string"), table([], "order_id string, customer_id string, status string"),
+        table([], "order_id string, product_id string, seller_id string, amount int"),
+        table([(product, Decimal(1))], "product_id string, weight decimal(12,2)"),
+        table([(product, seller, 5)], "product_id string, seller_id string, stock_count int"), keep)
+    assert [tuple(r) for r in settled.moves.collect()] == [(2, "purchase_cart", product, seller, -2, 3)]
+    assert [tuple(r) for r in settled.stocks.collect()] == [(product, seller, 3)]
+    cart = models._cart_id(customer, 1)
+    assert [tuple(r) for r in settled.cart_lines.collect()] == [(cart, product, seller, 2)]
+    sent = stored["cart_requests"].where("seq = 1").first()
+    assert max(map(len, (sent.customer_id, sent.product_id, sent.seller_id))) == 22
+
+
+def test_every_text_can_be_packed(spark):
+    ids = ["00000000-0000-0000-0000-000000000000", "a4bdb666-fa04-4d00-bebd-2a4e51d3ba61", "A4BDB666-FA04-4D00-BEBD-2A4E51D3BA61",
+           "a4bdb666-fa04-4d00-bebd-2a4e51d3ba61\n", "a4bdb666fa044d00bebd2a4e51d3ba61", "AAAAAAAAAAAAAAAAAAAAAA", "", "=", "p1-é", None]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").select(F.col("id").alias("text"), packed_id("id"))
+    got = rows.select("text", "id", unpacked_id("id").alias("back")).collect()
+    assert [r.back for r in got] == ids and len({r.id for r in got}) == len(ids)
+    assert [unpack_id(r.id) for r in got if r.id is not None] == ids[:-1]
+
+
+def test_copies_of_commands_are_counted_once(spark, tmp_path):
+    row = lambda seq, command: (seq, None, command, "s", None, None, None, None, ["o"], None)
+    log = spark.createDataFrame([row(1, "quit"), row(2, "ship"), row(2, "ship"), row(None, "quit"), row(None, "quit"), row(3, "fly")],
+                                Tables.read(spark, data_dir("sf0.01")).commands.schema)
+    names = []
+
+    def keep(df, name):
+        names.append((name, df.count()))
+        return write_table(df, str(tmp_path), name)
+    columns = ["seq", "command", "order_ids", "copies", "valid"]
+    got, want = (sorted(map(repr, checked.select(columns).collect())) for checked in (command_log_intake(log, keep), command_log_intake(log)))
+    assert got == want and len(got) == 4 and names == [("repeated_commands", 2)]
